@@ -38,7 +38,7 @@ def gold_snapshot_path(root: str, entity: str, table: str, run_ts: dt.datetime)
     return f"{day_path(root, entity, table, run_ts.date())}/{run_id(run_ts)}"
 
 
-def _write_counted(df: DataFrame, path: str, mode: str, partition_by: list[str] | None = None) -> int:
+def write_counted(df: DataFrame, path: str, mode: str, partition_by: list[str] | None = None) -> int:
     """Write ``df`` as Parquet and return the number of rows written, counted during the write."""
     obs = Observation()
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
@@ -51,7 +51,7 @@ def _write_counted(df: DataFrame, path: str, mode: str, partition_by: list[str]
 def bronze_write(df: DataFrame, root: str, entity: str, table: str, run_ts: dt.datetime) -> tuple[str, int]:
     """Write one Bronze run; fails if the run folder already exists. Returns (path, rows)."""
     path = bronze_path(root, entity, table, run_ts)
-    return path, _write_counted(df, path, "errorifexists")
+    return path, write_counted(df, path, "errorifexists")
 
 
 def gold_publish(
@@ -64,7 +64,7 @@ def gold_publish(
 ) -> tuple[str, int]:
     """Publish ``df`` as the Gold table of ``run_ts``'s day. Returns (snapshot path, rows)."""
     path = gold_snapshot_path(root, entity, table, run_ts)
-    return path, _write_counted(df, path, "errorifexists", partition_by)
+    return path, write_counted(df, path, "errorifexists", partition_by)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -73,6 +73,15 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a folder written by this job to its final name (one metadata operation)."""
+    fs, jsrc = _fs(spark, src)
+    _, jdst = _fs(spark, dst)
+    fs.mkdirs(jdst.getParent())
+    if not fs.rename(jsrc, jdst):
+        raise OSError(f"could not rename {src} to {dst}")
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path``; empty when it does not exist."""
     fs, jpath = _fs(spark, path)
