@@ -222,6 +222,22 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     return df.withColumn("batch_name", F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1))
 
 
+def quartile_marks(source: DataFrame, accuracy: int = 100000) -> list[int]:
+    """Poll marks 0, then the 25th, 50th and 75th percentile of the non-NULL numbers.
+
+    The percentiles come from one approximate-percentile aggregate (a mergeable sketch
+    per task), so no task holds all numbers; marks only split the polls, any value works."""
+    row = source.agg(
+        F.percentile_approx(CURSOR, [0.25, 0.5, 0.75], accuracy).alias("q")
+    ).first()
+    qs = [int(v) for v in (row["q"] or [])]
+    marks = [0]
+    for q in qs:
+        if q > marks[-1]:
+            marks.append(q)
+    return marks
+
+
 def land_polls(spark: SparkSession, source: DataFrame, landing: str, table: str, marks: list[int]) -> DataFrame:
     """Capture ``source`` in polls between consecutive ``marks`` (the last poll runs to the
     source's greatest number), land each poll as a batch named after its range and read

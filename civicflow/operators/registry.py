@@ -40,18 +40,35 @@ def keyed_registry(registry: DataFrame) -> DataFrame:
     return registry.withColumn("_key", strict_long(KEY))
 
 
+# Order of the "current row" choice after Load_Date: the status text, then every other
+# staging column in staging order (the key itself excluded: rows of one citizen share it).
+CURRENT_ORDER = ["Load_Date", "Social_Status_Code"] + [
+    c for c in PERSONAL_INFO.column_names if c not in ("Load_Date", "Social_Status_Code", KEY)
+]
+
+
+def newest_per_citizen(keyed: DataFrame) -> DataFrame:
+    """One row per bigint ``National_Number``: the greatest by ``CURRENT_ORDER`` (NULL lowest).
+
+    Rows of one citizen tie on the key's value, so its raw spelling never decides."""
+    packed = F.struct(*[F.col(c) for c in CURRENT_ORDER])
+    best = keyed.groupBy(KEY).agg(F.max(packed).alias("_best"))
+    cols = [KEY] + [F.col(f"_best.{c}").alias(c) for c in PERSONAL_INFO.column_names if c != KEY]
+    return best.select(*cols).select(*PERSONAL_INFO.column_names)
+
+
 def latest_per_key(registry: DataFrame) -> DataFrame:
     """Current registry: each citizen's newest raw row, National_Number as bigint."""
-    keyed = keyed_registry(registry)
-    order = ["Load_Date", "Social_Status_Code"] + [
-        c for c in PERSONAL_INFO.column_names if c not in ("Load_Date", "Social_Status_Code")
-    ]
-    packed = F.struct(*[F.col(c) for c in order])
-    best = keyed.groupBy("_key").agg(F.max(packed).alias("_best"))
-    cols = [F.col("_key").alias(KEY)] + [
-        F.col(f"_best.{c}").alias(c) for c in PERSONAL_INFO.column_names if c != KEY
-    ]
-    return best.select(*cols).select(*PERSONAL_INFO.column_names)
+    return newest_per_citizen(registry.withColumn(KEY, strict_long(KEY)))
+
+
+def merge_upsert(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply registry changes to the current registry (National_Number bigint in ``current``,
+    raw in ``changes``): per citizen the newest of both by the current-row order; new
+    citizens are inserted, nobody is deleted, and applying the same changes again changes
+    nothing."""
+    keyed = changes.withColumn(KEY, strict_long(KEY)).select(*PERSONAL_INFO.column_names)
+    return newest_per_citizen(current.select(*PERSONAL_INFO.column_names).unionByName(keyed))
 
 
 def registry_keys(registry: DataFrame) -> DataFrame:
@@ -60,25 +77,28 @@ def registry_keys(registry: DataFrame) -> DataFrame:
 
 
 def registry_status_history(registry: DataFrame) -> DataFrame:
-    """Validity intervals of each citizen's social status over load time."""
+    """Validity intervals of each citizen's social status over load time.
+
+    Rows with one stamp and different statuses resolve to the greatest status (taken as
+    the later one), so each stamp carries one status; runs of equal status then merge
+    into versions. Windows are partitioned by citizen, whose rows are few."""
     from pyspark.sql import Window
 
-    rows = (
+    per_stamp = (
         registry.where(F.col("Load_Date").isNotNull())
         .select(strict_long(KEY).alias(KEY), strict_int("Social_Status_Code").alias("status"), "Load_Date")
-        .distinct()
+        .groupBy(KEY, "Load_Date")
+        .agg(F.max("status").alias("status"))
     )
-    w = Window.partitionBy(KEY).orderBy(F.col("Load_Date"), F.col("status").asc_nulls_first())
-    flagged = rows.withColumn("_prev", F.lag("status").over(w)).withColumn(
-        "_first", F.row_number().over(w) == 1
+    w = Window.partitionBy(KEY).orderBy("Load_Date")
+    starts = per_stamp.withColumn("_prev", F.lag(F.struct("status")).over(w)).where(
+        F.col("_prev").isNull() | ~F.col("status").eqNullSafe(F.col("_prev.status"))
     )
-    starts = flagged.where(F.col("_first") | ~F.col("status").eqNullSafe(F.col("_prev")))
-    w2 = Window.partitionBy(KEY).orderBy(F.col("Load_Date"), F.col("status").asc_nulls_first())
     return starts.select(
         KEY,
         F.col("status").alias("Social_Status_Code"),
         F.col("Load_Date").alias("valid_from"),
-        F.lead("Load_Date").over(w2).alias("valid_to"),
+        F.lead("Load_Date").over(w).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 

@@ -59,7 +59,7 @@ def _unquote(raw: Column) -> tuple[Column, Column]:
 
 
 def _date_ok(v: Column) -> Column:
-    return v.rlike(ISO_DATE) & F.try_to_date(v, F.lit("yyyy-MM-dd")).isNotNull()
+    return v.rlike(ISO_DATE) & F.try_to_date(v, "yyyy-MM-dd").isNotNull()
 
 
 def parse_period_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -74,7 +74,7 @@ def parse_period_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     vals = {}
     empties = {}
     for i, name in enumerate(SNAPSHOT_FIELDS):
-        raw = F.col("_f")[i]
+        raw = F.get(F.col("_f"), i)
         v, e = _unquote(raw)
         vals[name] = v
         empties[name] = e
@@ -94,9 +94,9 @@ def parse_period_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         | (num.isNotNull() & ~num.rlike(SIGNED_INT))
     )
     range_bad = (
-        F.try_cast(ssn, "decimal(10,0)").isNull()
-        | (amount.isNotNull() & F.try_cast(amount, "decimal(9,1)").isNull())
-        | (num.isNotNull() & F.try_cast(num, "int").isNull())
+        ssn.try_cast("decimal(10,0)").isNull()
+        | (amount.isNotNull() & amount.try_cast("decimal(9,1)").isNull())
+        | (num.isNotNull() & num.try_cast("int").isNull())
     )
     reason = (
         F.when(field_count_bad, F.lit("field_count"))
@@ -107,11 +107,11 @@ def parse_period_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     df = df.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     ok = F.col("accepted")
     typed = {
-        "Social_Security_Number": F.when(ok, F.try_cast(ssn, "decimal(10,0)")),
-        "Start_Date": F.when(ok, F.try_to_date(start, F.lit("yyyy-MM-dd"))),
-        "End_Date": F.when(ok, F.try_to_date(end_value, F.lit("yyyy-MM-dd"))),
-        "Salary_Amount": F.when(ok, F.try_cast(amount, "decimal(9,1)")),
-        "message_num": F.when(ok, F.try_cast(num, "int")),
+        "Social_Security_Number": F.when(ok, ssn.try_cast("decimal(10,0)")),
+        "Start_Date": F.when(ok, F.try_to_date(start, "yyyy-MM-dd")),
+        "End_Date": F.when(ok, F.try_to_date(end_value, "yyyy-MM-dd")),
+        "Salary_Amount": F.when(ok, amount.try_cast("decimal(9,1)")),
+        "message_num": F.when(ok, num.try_cast("int")),
     }
     return df.withColumns(typed).drop("_text", "_f", *[f"_v{i}" for i in range(5)], *[f"_e{i}" for i in range(5)])
 
@@ -178,14 +178,14 @@ def _json_text_schema(fields) -> str:
 def _convert(text: Column, to: str) -> tuple[Column, Column]:
     """(value, converts) of a JSON scalar's text; ``converts`` is true for NULL text."""
     if to == "date":
-        return F.try_to_date(text, F.lit("yyyy-MM-dd")), text.isNull() | _date_ok(text)
+        return F.try_to_date(text, "yyyy-MM-dd"), text.isNull() | _date_ok(text)
     if to == "timestamp_ntz":
-        v = F.try_cast(text, "timestamp_ntz")
+        v = text.try_cast("timestamp_ntz")
         return v, text.isNull() | v.isNotNull()
     if to == "int" or to.startswith("decimal") and to.endswith(",0)"):
-        v = F.when(text.rlike(SIGNED_INT), F.try_cast(text, to))
+        v = F.when(text.rlike(SIGNED_INT), text.try_cast(to))
         return v, text.isNull() | v.isNotNull()
-    v = F.when(text.rlike(DECIMAL_TEXT), F.try_cast(text, to))
+    v = F.when(text.rlike(DECIMAL_TEXT), text.try_cast(to))
     return v, text.isNull() | v.isNotNull()
 
 
@@ -307,3 +307,44 @@ def publish_messages(df: DataFrame, topic: str, key: str) -> DataFrame:
         F.col(key).cast("string").alias("msg_key"),
         F.to_json(F.struct(*cols)).alias("msg_value"),
     )
+
+
+def write_routed(routed: DataFrame, folder: str) -> DataFrame:
+    """Insert routed messages into per-table staging folders (``table_name=...``, unknown
+    topics under the NULL partition as the quarantine) in one partitioned write, and
+    return messages per known target table, read back from what was written."""
+    routed.write.mode("errorifexists").partitionBy("table_name").parquet(folder)
+    stored = routed.sparkSession.read.parquet(folder)
+    return (
+        stored.where(F.col("table_name").isNotNull())
+        .groupBy("table_name")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )
+
+
+class AppendOnlyTable:
+    """An insert-only staging table: the rows already there plus appended batch folders.
+
+    Existing files are never rewritten; each append is a new folder under ``appends``, and
+    a read is the union of the base table and every complete append."""
+
+    def __init__(self, spark, base: str, appends: str):
+        self.spark = spark
+        self.base = base
+        self.appends = appends.rstrip("/")
+
+    def append(self, rows: DataFrame) -> str:
+        import uuid
+
+        base_cols = self.spark.read.parquet(self.base).columns
+        path = f"{self.appends}/batch-{uuid.uuid4().hex[:12]}"
+        rows.select(*base_cols).write.mode("errorifexists").parquet(path)
+        return path
+
+    def read(self) -> DataFrame:
+        base = self.spark.read.parquet(self.base)
+        try:
+            added = self.spark.read.schema(base.schema).parquet(f"{self.appends}/*")
+        except Exception:
+            return base
+        return base.unionByName(added)

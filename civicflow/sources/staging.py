@@ -36,6 +36,16 @@ def column_bounds(df: DataFrame, column: str) -> DataFrame:
     return df.agg(F.min(column).alias("low_bound"), F.max(column).alias("up_bound"))
 
 
+def bound_text(c: str, data_type) -> Column:
+    """A split bound as text: integers without decimals or leading zeros, dates yyyy-MM-dd."""
+    name = data_type.typeName()
+    if name == "date":
+        return F.date_format(F.col(c), "yyyy-MM-dd")
+    if name.startswith("decimal") or name in ("integer", "long", "short", "byte"):
+        return F.col(c).cast("decimal(38,0)").cast("string")
+    return F.col(c).cast("string")
+
+
 def empty_source_guard(df: DataFrame, table: str, column: str) -> tuple[object, object]:
     """Return the split column's (low, high) bounds, raising when either is NULL."""
     row = column_bounds(df, column).first()
