@@ -327,3 +327,157 @@ def approx_heavy_workplaces(salaries: DataFrame, share: float = 0.01) -> DataFra
         c=counts,
         share=float(share),
     )
+
+
+# --- reference SQL (DuckDB) stating what each report returns, over the staging tables ---
+
+SALARY_BY_SECTOR_MONTH_SQL = """
+WITH reg AS (SELECT DISTINCT CAST(trim(National_Number) AS BIGINT) AS k FROM personal_info),
+s AS (SELECT *, CAST(trim(National_Number) AS BIGINT) AS k FROM salaries)
+SELECT Sector, CAST(date_trunc('month', Last_Subscription_Date) AS DATE) AS month,
+       count(*) AS records, count(DISTINCT s.k) AS people,
+       CAST(sum(Salary) AS DECIMAL(20,3)) AS total_salary
+FROM s WHERE s.k IN (SELECT k FROM reg) AND Last_Subscription_Date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+TOP_WORKPLACES_BY_PAYROLL_SQL = """
+WITH s AS (SELECT * FROM salaries WHERE Workplace_National_Number IS NOT NULL),
+t AS (SELECT Workplace_National_Number, CAST(sum(Salary) AS DECIMAL(20,3)) AS total_salary,
+             count(*) AS records, count(DISTINCT CAST(trim(National_Number) AS BIGINT)) AS people
+      FROM s GROUP BY 1),
+n AS (SELECT Workplace_National_Number, lower(trim(Workplace_Name)) AS name, count(*) AS c
+      FROM s WHERE Workplace_Name IS NOT NULL GROUP BY 1, 2),
+best AS (SELECT Workplace_National_Number, name FROM (
+           SELECT *, row_number() OVER (PARTITION BY Workplace_National_Number ORDER BY c DESC, name) AS r FROM n)
+         WHERE r = 1),
+ranked AS (SELECT *, row_number() OVER (ORDER BY total_salary DESC NULLS LAST, Workplace_National_Number) AS rank
+           FROM t)
+SELECT CAST(rank AS INTEGER) AS rank, r.Workplace_National_Number, b.name AS workplace_name,
+       total_salary, records, people
+FROM ranked r LEFT JOIN best b USING (Workplace_National_Number) WHERE rank <= 20
+"""
+
+YEARLY_SALARY_BY_GOVERNORATE_SQL = """
+WITH y AS (SELECT Social_Security_Number, Salary_Year, Salary_Amount FROM (
+             SELECT *, row_number() OVER (PARTITION BY Social_Security_Number, Salary_Year
+                 ORDER BY Load_Date DESC NULLS LAST, Salary_Amount DESC NULLS LAST) AS r
+             FROM insured_yearly_salary) WHERE r = 1),
+b AS (SELECT Social_Security_Number, k FROM (
+        SELECT Social_Security_Number, CAST(trim(National_Number) AS BIGINT) AS k,
+               row_number() OVER (PARTITION BY Social_Security_Number
+                   ORDER BY Load_Date DESC NULLS LAST, CAST(trim(National_Number) AS BIGINT)) AS r
+        FROM insured_info WHERE National_Number IS NOT NULL) WHERE r = 1),
+c AS (SELECT k, gov FROM (
+        SELECT CAST(trim(National_Number) AS BIGINT) AS k,
+               CAST(trim(Birth_Governorate_Code) AS INTEGER) AS gov,
+               row_number() OVER (PARTITION BY CAST(trim(National_Number) AS BIGINT)
+                   ORDER BY Load_Date DESC NULLS LAST, Social_Status_Code DESC NULLS LAST) AS r
+        FROM personal_info) WHERE r = 1)
+SELECT c.gov AS Birth_Governorate_Code, y.Salary_Year,
+       count(DISTINCT y.Social_Security_Number) AS people,
+       CAST(sum(y.Salary_Amount) AS DECIMAL(19,1)) AS total_amount
+FROM y LEFT JOIN b USING (Social_Security_Number) LEFT JOIN c ON b.k = c.k
+GROUP BY 1, 2
+"""
+
+SALARY_YOY_CHANGE_SQL = """
+WITH y AS (SELECT Social_Security_Number, Salary_Year, Salary_Amount FROM (
+             SELECT *, row_number() OVER (PARTITION BY Social_Security_Number, Salary_Year
+                 ORDER BY Load_Date DESC NULLS LAST, Salary_Amount DESC NULLS LAST) AS r
+             FROM insured_yearly_salary) WHERE r = 1),
+l AS (SELECT *, lag(Salary_Year) OVER w AS prev_year, lag(Salary_Amount) OVER w AS prev_amount
+      FROM y WINDOW w AS (PARTITION BY Social_Security_Number ORDER BY Salary_Year))
+SELECT Social_Security_Number, Salary_Year, Salary_Amount, prev_year, prev_amount,
+       CAST(Salary_Amount - prev_amount AS DECIMAL(10,1)) AS change,
+       CAST(Salary_Year - prev_year AS INTEGER) AS gap_years
+FROM l
+"""
+
+COVERAGE_SPELLS_SQL = """
+WITH p AS (SELECT Social_Security_Number, Start_Date AS s, coalesce(End_Date, DATE '9999-12-31') AS e
+           FROM insured_transaction WHERE coalesce(End_Date, DATE '9999-12-31') >= Start_Date),
+m AS (SELECT *, max(e) OVER (PARTITION BY Social_Security_Number ORDER BY s, e
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM p),
+g AS (SELECT *, sum(CASE WHEN reach IS NULL OR s - reach > 1 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY Social_Security_Number ORDER BY s, e
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS spell FROM m)
+SELECT Social_Security_Number, min(s) AS spell_start, max(e) AS spell_end, count(*) AS periods,
+       CAST(CASE WHEN max(e) = DATE '9999-12-31' THEN NULL ELSE max(e) - min(s) + 1 END AS INTEGER) AS days
+FROM g GROUP BY Social_Security_Number, spell
+"""
+
+OVERLAPPING_TRANSACTIONS_SQL = """
+WITH r AS (SELECT DISTINCT Social_Security_Number, message_num, Start_Date AS s, End_Date,
+                  coalesce(End_Date, DATE '9999-12-31') AS e
+           FROM insured_transaction WHERE message_num IS NOT NULL)
+SELECT a.Social_Security_Number, a.message_num AS message_num_a, b.message_num AS message_num_b,
+       max(CAST(CASE WHEN a.End_Date IS NULL AND b.End_Date IS NULL THEN NULL
+                ELSE least(a.e, b.e) - greatest(a.s, b.s) + 1 END AS INTEGER)) AS overlap_days
+FROM r a JOIN r b ON a.Social_Security_Number = b.Social_Security_Number
+  AND a.message_num < b.message_num AND a.s <= b.e AND b.s <= a.e
+GROUP BY 1, 2, 3
+"""
+
+CITIZEN_INCOME_PROFILE_SQL = """
+WITH reg AS (SELECT DISTINCT CAST(trim(National_Number) AS BIGINT) AS National_Number FROM personal_info),
+s AS (SELECT CAST(trim(National_Number) AS BIGINT) AS National_Number, Salary, Last_Subscription_Date,
+             Pension_Active FROM salaries),
+a AS (SELECT National_Number, count(*) AS records, CAST(sum(Salary) AS DECIMAL(20,3)) AS total_salary,
+             arg_max(Salary, (Last_Subscription_Date IS NOT NULL, Last_Subscription_Date, Salary IS NOT NULL, Salary))
+                 AS latest_salary,
+             bool_or(upper(trim(Pension_Active)) = 'Y') AS active
+      FROM s GROUP BY 1)
+SELECT National_Number, coalesce(records, 0) AS records, total_salary, latest_salary,
+       coalesce(active, false) AS has_active_pension
+FROM reg LEFT JOIN a USING (National_Number)
+"""
+
+PENSION_SUMMARY_SQL = """
+SELECT lower(trim(Pension_Type)) AS pension_type, upper(trim(Pension_Active)) AS pension_active,
+       count(*) AS records, count(DISTINCT CAST(trim(National_Number) AS BIGINT)) AS pensioners,
+       CAST(sum(RATDISB) AS DECIMAL(20,3)) AS total_ratdisb
+FROM salaries WHERE Pension_Type IS NOT NULL GROUP BY 1, 2
+"""
+
+_CURRENT_REGISTRY_SQL = """
+SELECT * FROM (
+  SELECT *, CAST(trim(National_Number) AS BIGINT) AS _k,
+         row_number() OVER (PARTITION BY CAST(trim(National_Number) AS BIGINT)
+             ORDER BY Load_Date DESC NULLS LAST, Social_Status_Code DESC NULLS LAST,
+                      First_Name DESC NULLS LAST, Second_Name DESC NULLS LAST, Third_Name DESC NULLS LAST,
+                      Family_Name DESC NULLS LAST, Gender DESC NULLS LAST, Religion_Code DESC NULLS LAST,
+                      Nationality_Code DESC NULLS LAST, Birth_Country_Code DESC NULLS LAST,
+                      Birth_Governorate_Code DESC NULLS LAST, Birth_Liwa_Code DESC NULLS LAST,
+                      Birth_Kada_Code DESC NULLS LAST, Birth_City_Code DESC NULLS LAST,
+                      Birth_Date DESC NULLS LAST, Father_National_Number DESC NULLS LAST,
+                      Mother_National_Number DESC NULLS LAST, Civil_Reg_Office_Code DESC NULLS LAST,
+                      Civil_Registration_Number DESC NULLS LAST, Family_Book_Pub_Office_Code DESC NULLS LAST,
+                      Family_Book_Number DESC NULLS LAST, Family_Book_Issue_Date DESC NULLS LAST,
+                      Identity_Pub_Office_Code DESC NULLS LAST, Identity_Number DESC NULLS LAST,
+                      Identity_Issue_Date DESC NULLS LAST, Identity_Expired_Date DESC NULLS LAST,
+                      Passport_Pub_Office_Code DESC NULLS LAST, Passport_Number DESC NULLS LAST,
+                      Passport_Issue_date DESC NULLS LAST, Passport_Expired_date DESC NULLS LAST,
+                      Passport_File_Office_Code DESC NULLS LAST, Passport_File_Number DESC NULLS LAST,
+                      IS_Alive DESC NULLS LAST, FAM_STS DESC NULLS LAST, Mother_Name DESC NULLS LAST,
+                      Birth_Country DESC NULLS LAST) AS _r
+  FROM personal_info) WHERE _r = 1
+"""
+
+DOCUMENT_EXPIRY_REPORT_SQL = """
+WITH c AS (""" + _CURRENT_REGISTRY_SQL + """),
+d AS (SELECT _k AS National_Number, IS_Alive, 'identity' AS document, Identity_Expired_Date AS expiry_date FROM c
+      UNION ALL
+      SELECT _k, IS_Alive, 'passport', Passport_Expired_date FROM c)
+SELECT National_Number, document, expiry_date, CAST(expiry_date - DATE '2026-03-31' AS INTEGER) AS days_left
+FROM d WHERE IS_Alive = '1' AND expiry_date IS NOT NULL AND expiry_date <= DATE '2026-03-31' + INTERVAL 90 DAY
+"""
+
+AGE_BAND_BY_COUNTRY_SQL = """
+WITH c AS (""" + _CURRENT_REGISTRY_SQL + """)
+SELECT CAST(trim(Birth_Country_Code) AS INTEGER) AS Birth_Country_Code,
+       CAST(floor((date_diff('year', Birth_Date, DATE '2026-01-01')
+             - CASE WHEN strftime(Birth_Date, '%m%d') > '0101' THEN 1 ELSE 0 END) / 10.0) * 10 AS INTEGER) AS age_band,
+       count(*) AS citizens, sum(CASE WHEN starts_with(Passport_Number, '0000') THEN 1 ELSE 0 END) AS diplomats
+FROM c GROUP BY 1, 2
+"""

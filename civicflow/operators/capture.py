@@ -248,3 +248,28 @@ def land_polls(spark: SparkSession, source: DataFrame, landing: str, table: str,
         rows = incremental_capture(source, low, high)
         land_batch(spark, rows, landing, batch_name(table, low, high))
     return read_landing(spark, landing).select(*SOURCE_COLUMNS, "batch_name")
+
+
+# --- reference SQL (DuckDB) over the staging tables ---------------------------------------
+
+CURSOR_GAPS_SQL = """
+WITH r AS (SELECT * FROM insured_transaction WHERE message_num IS NOT NULL AND Load_Date IS NOT NULL),
+s AS (SELECT Load_Date, max(message_num) AS m FROM r GROUP BY 1),
+b AS (SELECT Load_Date, max(m) OVER (ORDER BY Load_Date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mb
+      FROM s)
+SELECT r.message_num, r.Load_Date, r.Social_Security_Number, CAST(b.mb AS INTEGER) AS max_before
+FROM r JOIN b USING (Load_Date) WHERE b.mb > r.message_num
+"""
+
+FIRST_POLL_SQL = """
+SELECT Social_Security_Number, Start_Date, End_Date, Salary_Amount, message_num
+FROM insured_transaction WHERE message_num <= (SELECT max(message_num) FROM insured_transaction)
+"""
+
+CURSOR_MARK_SQL = """
+SELECT 'insured_transaction' AS table_name, CAST(max(message_num) AS INTEGER) AS mark FROM insured_transaction
+"""
+
+RERUN_ROWS_SQL = """
+SELECT * FROM salaries WHERE Load_Date > TIMESTAMP '2026-02-01 00:00:00'
+"""

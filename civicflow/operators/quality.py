@@ -241,3 +241,41 @@ def quality_gate(
 
     daily_load(spark, staging_folder, root, run_ts, gate=gate)
     return report
+
+
+# --- reference SQL (DuckDB) over the staging tables ---------------------------------------
+
+REFERENCE_CHECK_SQL = """
+WITH reg AS (SELECT DISTINCT CAST(trim(National_Number) AS BIGINT) AS k FROM personal_info),
+t AS (SELECT 'salaries' AS table_name, CAST(trim(National_Number) AS BIGINT) AS k FROM salaries
+      UNION ALL SELECT 'insured_info', CAST(trim(National_Number) AS BIGINT) FROM insured_info)
+SELECT table_name, count(*) AS rows, count(*) FILTER (WHERE k IS NULL) AS null_keys,
+       count(*) FILTER (WHERE k IS NOT NULL AND k NOT IN (SELECT k FROM reg)) AS orphan_rows,
+       count(DISTINCT k) FILTER (WHERE k IS NOT NULL AND k NOT IN (SELECT k FROM reg)) AS orphan_keys
+FROM t GROUP BY 1
+"""
+
+ROW_COUNT_CHECK_SQL = """
+WITH reg AS (SELECT CAST(trim(National_Number) AS BIGINT) AS k, count(*) AS n FROM personal_info GROUP BY 1),
+b AS (SELECT 'personal_info' AS table_name, count(*) AS bronze_rows, count(*) AS gold_rows FROM personal_info
+      UNION ALL SELECT 'insured_yearly_salary', count(*), count(*) FROM insured_yearly_salary
+      UNION ALL SELECT 'insured_transaction', count(*), count(*) FROM insured_transaction
+      UNION ALL SELECT 'salaries', (SELECT count(*) FROM salaries),
+             (SELECT coalesce(sum(reg.n), 0) FROM salaries s JOIN reg ON CAST(trim(s.National_Number) AS BIGINT) = reg.k)
+      UNION ALL SELECT 'insured_info', (SELECT count(*) FROM insured_info),
+             (SELECT coalesce(sum(reg.n), 0) FROM insured_info s JOIN reg ON CAST(trim(s.National_Number) AS BIGINT) = reg.k))
+SELECT table_name, bronze_rows, CAST(gold_rows AS BIGINT) AS gold_rows,
+       CASE WHEN bronze_rows = 0 THEN NULL ELSE gold_rows / bronze_rows END AS ratio
+FROM b
+"""
+
+ORPHAN_INSURANCE_SQL = """
+WITH br AS (SELECT Social_Security_Number, bool_or(National_Number IS NOT NULL) AS linked
+            FROM insured_info GROUP BY 1),
+t AS (SELECT 'insured_yearly_salary' AS table_name, Social_Security_Number FROM insured_yearly_salary
+      UNION ALL SELECT 'insured_transaction', Social_Security_Number FROM insured_transaction)
+SELECT table_name, CAST(t.Social_Security_Number AS BIGINT) AS Social_Security_Number, count(*) AS rows,
+       any_value(br.linked IS NOT NULL) AS in_bridge
+FROM t LEFT JOIN br USING (Social_Security_Number)
+WHERE NOT coalesce(br.linked, false) GROUP BY 1, 2
+"""

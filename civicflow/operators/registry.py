@@ -210,3 +210,77 @@ def insured_person_profile(insured_info: DataFrame, registry: DataFrame) -> Data
             "IS_Alive",
         )
     )
+
+
+# --- reference SQL (DuckDB) over the staging tables ---------------------------------------
+
+REGISTRY_KEY_COLLISIONS_SQL = """
+WITH raw AS (SELECT National_Number AS raw, 'personal_info' AS t FROM personal_info
+             UNION SELECT National_Number, 'salaries' FROM salaries
+             UNION SELECT National_Number, 'insured_info' FROM insured_info),
+k AS (SELECT CAST(trim(raw) AS BIGINT) AS National_Number, raw, t FROM raw WHERE raw IS NOT NULL)
+SELECT National_Number, count(DISTINCT raw) AS spellings, count(DISTINCT t) AS tables_seen
+FROM k GROUP BY 1 HAVING count(DISTINCT raw) >= 2
+"""
+
+REGISTRY_DUPLICATES_SQL = """
+WITH k AS (SELECT *, CAST(trim(National_Number) AS BIGINT) AS _k FROM personal_info),
+d AS (SELECT _k, count(*) AS n FROM (SELECT DISTINCT * FROM k) GROUP BY _k)
+SELECT k._k AS National_Number, count(*) AS row_count, any_value(d.n) AS distinct_rows,
+       min(Load_Date) AS first_load, max(Load_Date) AS last_load
+FROM k JOIN d USING (_k) GROUP BY k._k HAVING count(*) >= 2
+"""
+
+COUNTRY_LOOKUP_SQL = """
+WITH dim AS (SELECT DISTINCT CAST(trim(Birth_Country_Code) AS INTEGER) AS code, Birth_Country FROM personal_info)
+SELECT CAST(trim(p.National_Number) AS BIGINT) AS National_Number,
+       CAST(trim(p.Birth_Country_Code) AS INTEGER) AS Birth_Country_Code,
+       dim.Birth_Country, p.Birth_Country AS original_name
+FROM personal_info p LEFT JOIN dim ON CAST(trim(p.Birth_Country_Code) AS INTEGER) = dim.code
+"""
+
+STATUS_HISTORY_SQL = """
+WITH s AS (SELECT CAST(trim(National_Number) AS BIGINT) AS k, Load_Date,
+                  max(CAST(trim(Social_Status_Code) AS INTEGER)) AS status
+           FROM personal_info WHERE Load_Date IS NOT NULL GROUP BY 1, 2),
+f AS (SELECT *, lag(status) OVER (PARTITION BY k ORDER BY Load_Date) AS prev,
+             row_number() OVER (PARTITION BY k ORDER BY Load_Date) AS rn FROM s),
+v AS (SELECT * FROM f WHERE rn = 1 OR status IS DISTINCT FROM prev)
+SELECT k AS National_Number, status AS Social_Status_Code, Load_Date AS valid_from,
+       lead(Load_Date) OVER (PARTITION BY k ORDER BY Load_Date) AS valid_to,
+       lead(Load_Date) OVER (PARTITION BY k ORDER BY Load_Date) IS NULL AS is_current
+FROM v
+"""
+
+INSURED_PROFILE_SQL = """
+WITH b AS (SELECT Social_Security_Number, k FROM (
+             SELECT Social_Security_Number, CAST(trim(National_Number) AS BIGINT) AS k,
+                    row_number() OVER (PARTITION BY Social_Security_Number
+                        ORDER BY Load_Date DESC NULLS LAST, CAST(trim(National_Number) AS BIGINT)) AS r
+             FROM insured_info WHERE National_Number IS NOT NULL) WHERE r = 1),
+c AS (SELECT * FROM (
+        SELECT CAST(trim(National_Number) AS BIGINT) AS k, Gender, Birth_Date, Birth_Governorate_Code, IS_Alive,
+               row_number() OVER (PARTITION BY CAST(trim(National_Number) AS BIGINT) ORDER BY
+                   Load_Date DESC NULLS LAST, Social_Status_Code DESC NULLS LAST, First_Name DESC NULLS LAST,
+                   Second_Name DESC NULLS LAST, Third_Name DESC NULLS LAST, Family_Name DESC NULLS LAST,
+                   Gender DESC NULLS LAST, Religion_Code DESC NULLS LAST, Nationality_Code DESC NULLS LAST,
+                   Birth_Country_Code DESC NULLS LAST, Birth_Governorate_Code DESC NULLS LAST,
+                   Birth_Liwa_Code DESC NULLS LAST, Birth_Kada_Code DESC NULLS LAST, Birth_City_Code DESC NULLS LAST,
+                   Birth_Date DESC NULLS LAST, Father_National_Number DESC NULLS LAST,
+                   Mother_National_Number DESC NULLS LAST, Civil_Reg_Office_Code DESC NULLS LAST,
+                   Civil_Registration_Number DESC NULLS LAST, Family_Book_Pub_Office_Code DESC NULLS LAST,
+                   Family_Book_Number DESC NULLS LAST, Family_Book_Issue_Date DESC NULLS LAST,
+                   Identity_Pub_Office_Code DESC NULLS LAST, Identity_Number DESC NULLS LAST,
+                   Identity_Issue_Date DESC NULLS LAST, Identity_Expired_Date DESC NULLS LAST,
+                   Passport_Pub_Office_Code DESC NULLS LAST, Passport_Number DESC NULLS LAST,
+                   Passport_Issue_date DESC NULLS LAST, Passport_Expired_date DESC NULLS LAST,
+                   Passport_File_Office_Code DESC NULLS LAST, Passport_File_Number DESC NULLS LAST,
+                   IS_Alive DESC NULLS LAST, FAM_STS DESC NULLS LAST, Mother_Name DESC NULLS LAST,
+                   Birth_Country DESC NULLS LAST) AS r
+        FROM personal_info) WHERE r = 1)
+SELECT CAST(p.Social_Security_Number AS BIGINT) AS Social_Security_Number, b.k AS National_Number,
+       c.k IS NOT NULL AS in_registry, CAST(trim(c.Gender) AS INTEGER) AS Gender, c.Birth_Date,
+       CAST(trim(c.Birth_Governorate_Code) AS INTEGER) AS Birth_Governorate_Code, c.IS_Alive
+FROM (SELECT DISTINCT Social_Security_Number FROM insured_info) p
+LEFT JOIN b USING (Social_Security_Number) LEFT JOIN c ON b.k = c.k
+"""

@@ -177,3 +177,32 @@ __all__ = [
     "type_bronze",
     "typed_staging",
 ]
+
+
+# --- reference SQL (DuckDB) over the staging tables ---------------------------------------
+
+GOLD_SALARIES_SQL = """
+SELECT CAST(trim(s.National_Number) AS BIGINT) AS National_Number, s.* EXCLUDE (National_Number)
+FROM salaries s JOIN personal_info p
+  ON CAST(trim(s.National_Number) AS BIGINT) = CAST(trim(p.National_Number) AS BIGINT)
+"""
+
+GOLD_INSURED_INFO_SQL = """
+SELECT CAST(trim(i.National_Number) AS BIGINT) AS National_Number, i.Social_Security_Number,
+       i.Personal_Number, i.Load_Date
+FROM insured_info i JOIN personal_info p
+  ON CAST(trim(i.National_Number) AS BIGINT) = CAST(trim(p.National_Number) AS BIGINT)
+"""
+
+GOLD_DIM_COUNTRY_SQL = """
+SELECT DISTINCT CAST(trim(Birth_Country_Code) AS INTEGER) AS Birth_Country_Code, Birth_Country FROM personal_info
+"""
+
+REGISTERED_SALARIES_SQL = """
+SELECT * REPLACE (CAST(trim(National_Number) AS BIGINT) AS National_Number) FROM salaries
+WHERE CAST(trim(National_Number) AS BIGINT) IN (SELECT CAST(trim(National_Number) AS BIGINT) FROM personal_info)
+"""
+
+GOLD_YEARLY_SALARY_SQL = """
+SELECT * REPLACE (CAST(Social_Security_Number AS BIGINT) AS Social_Security_Number) FROM insured_yearly_salary
+"""
