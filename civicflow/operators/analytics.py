@@ -424,7 +424,7 @@ WITH reg AS (SELECT DISTINCT CAST(trim(National_Number) AS BIGINT) AS National_N
 s AS (SELECT CAST(trim(National_Number) AS BIGINT) AS National_Number, Salary, Last_Subscription_Date,
              Pension_Active FROM salaries),
 a AS (SELECT National_Number, count(*) AS records, CAST(sum(Salary) AS DECIMAL(20,3)) AS total_salary,
-             arg_max(Salary, (Last_Subscription_Date IS NOT NULL, Last_Subscription_Date, Salary IS NOT NULL, Salary))
+             arg_max_null(Salary, (Last_Subscription_Date IS NOT NULL, Last_Subscription_Date, Salary IS NOT NULL, Salary))
                  AS latest_salary,
              bool_or(upper(trim(Pension_Active)) = 'Y') AS active
       FROM s GROUP BY 1)

@@ -74,7 +74,7 @@ def registry_join(bronze_registry: DataFrame, df: DataFrame) -> DataFrame:
 def registry_semi_join(bronze_registry: DataFrame, df: DataFrame) -> DataFrame:
     """Rows of ``df`` whose key is in the registry, each kept once (a left-semi join)."""
     keys = bronze_registry.select(KEY).where(F.col(KEY).isNotNull())
-    return df.join(keys, KEY, "left_semi")
+    return df.join(keys, KEY, "left_semi").select(*df.columns)
 
 
 def gold_salaries(bronze_registry: DataFrame, bronze_salaries: DataFrame) -> DataFrame:
