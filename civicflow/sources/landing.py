@@ -71,20 +71,20 @@ def parse_period_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         F.col("_text").isNull() | (F.col("_text") != F.lit(SNAPSHOT_HEADER))
     )
     df = df.withColumn("_f", F.split(F.col("_text"), FIELD_SEPARATOR, -1))
-    vals = {}
-    empties = {}
-    for i, name in enumerate(SNAPSHOT_FIELDS):
-        raw = F.get(F.col("_f"), i)
-        v, e = _unquote(raw)
-        vals[name] = v
-        empties[name] = e
-    df = df.withColumns({f"_v{i}": vals[n] for i, n in enumerate(SNAPSHOT_FIELDS)})
-    df = df.withColumns({f"_e{i}": empties[n] for i, n in enumerate(SNAPSHOT_FIELDS)})
+    split_fields = [F.size("_f").alias("_n")]
+    for i in range(len(SNAPSHOT_FIELDS)):
+        v, e = _unquote(F.get(F.col("_f"), i))
+        split_fields += [v.alias(f"_v{i}"), e.alias(f"_e{i}")]
+    # The split fields come out of a one-row inline. Filters on the verdict (rows versus
+    # quarantine) then stop above it instead of being pushed into the split and unquote
+    # expressions, which would repeat that work once per reference in every filter.
+    keep = [c for c in df.columns if c != "_f"]
+    df = df.select(*keep, F.inline(F.array(F.struct(*split_fields))))
     ssn, start, end, amount, num = (F.col(f"_v{i}") for i in range(5))
-    e_ssn, e_start, e_end = F.col("_e0"), F.col("_e1"), F.col("_e2")
+    e_end = F.col("_e2")
     end_value = F.when(e_end, F.lit(None).cast("string")).otherwise(end)
 
-    field_count_bad = F.col("_text").isNull() | (F.size("_f") != 5)
+    field_count_bad = F.col("_text").isNull() | (F.col("_n") != 5)
     not_null_bad = ssn.isNull() | start.isNull() | (ssn == "") | (start == "")
     type_bad = (
         ~ssn.rlike(DIGITS)
@@ -113,7 +113,7 @@ def parse_period_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         "Salary_Amount": F.when(ok, amount.try_cast("decimal(9,1)")),
         "message_num": F.when(ok, num.try_cast("int")),
     }
-    return df.withColumns(typed).drop("_text", "_f", *[f"_v{i}" for i in range(5)], *[f"_e{i}" for i in range(5)])
+    return df.withColumns(typed).drop("_text", "_n", *[f"_v{i}" for i in range(5)], *[f"_e{i}" for i in range(5)])
 
 
 def enforce_constraints(snapshot_lines: DataFrame) -> DataFrame:
