@@ -2,9 +2,11 @@
 
 Both are iterative graph computations expressed as repeated joins and aggregates over
 an edge table, one shuffle per round; the number of rounds follows the depth of the
-family trees, not the number of people. Every round's state is checkpointed to the
-shared checkpoint folder (``DataFrame.checkpoint``), so lineage stays one round long and
-a lost executor recomputes at most one round.
+family trees, not the number of people. Every round's state is written as a Parquet
+table below the shared checkpoint folder and read back, so lineage stays one round long,
+a lost executor recomputes at most one round, and each round is computed once (a
+``DataFrame.checkpoint`` would run the round a second time to write it). A round's
+folder is removed once a newer round has replaced it.
 """
 
 from __future__ import annotations
@@ -13,15 +15,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.functions.casts import strict_long
-from civicflow.session import shared_root
+from civicflow.session import fresh_folder
 
 KEY = "National_Number"
 PARENTS = ("Father_National_Number", "Mother_National_Number")
 
+def _stored(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` written once to a fresh folder below the shared root, read back; and the folder."""
+    spark = df.sparkSession
+    path = fresh_folder(spark, "graph-round")
+    df.write.parquet(path)
+    return spark.read.parquet(path), path
+
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return _stored(df)[0]
+
+
+def _remove(spark, path: str) -> None:
+    """Remove a round folder this job wrote, once a newer round has replaced it."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
 
 
 def parent_links(registry: DataFrame) -> DataFrame:
@@ -48,9 +63,9 @@ def family_generations(registry: DataFrame, max_rounds: int = 1000) -> DataFrame
     )
     base = _checkpointed(base)
 
-    resolved = base.where(F.col("parents") == 0).select(KEY, F.lit(0).alias("depth"))
-    resolved = _checkpointed(resolved)
-    frontier = resolved
+    spark = registry.sparkSession
+    resolved, resolved_path = _stored(base.where(F.col("parents") == 0).select(KEY, F.lit(0).alias("depth")))
+    frontier, frontier_path = resolved, None
     for _ in range(max_rounds):
         # children that have at least one parent in the newest frontier are candidates
         candidates = links.join(frontier.select(F.col(KEY).alias("parent")), "parent", "left_semi").select(
@@ -69,11 +84,16 @@ def family_generations(registry: DataFrame, max_rounds: int = 1000) -> DataFrame
             .select(F.col("child").alias(KEY), (F.col("_max") + 1).cast("int").alias("depth"))
             .join(resolved.select(KEY), KEY, "left_anti")
         )
-        new = _checkpointed(new)
+        new, new_path = _stored(new)
         if new.limit(1).count() == 0:
+            _remove(spark, new_path)
             break
-        resolved = _checkpointed(resolved.unionByName(new))
-        frontier = new
+        previous_path = resolved_path
+        resolved, resolved_path = _stored(resolved.unionByName(new))
+        _remove(spark, previous_path)
+        if frontier_path is not None:
+            _remove(spark, frontier_path)
+        frontier, frontier_path = new, new_path
     return base.join(resolved, KEY, "left").select(KEY, "depth", "parents")
 
 
@@ -90,25 +110,27 @@ def household_components(registry: DataFrame, max_rounds: int = 1000) -> DataFra
     edges = links.select(F.col("child").alias("a"), F.col("parent").alias("b")).unionByName(
         links.select(F.col("parent").alias("a"), F.col("child").alias("b"))
     ).where(F.col("a") != F.col("b")).distinct()
+    spark = registry.sparkSession
     edges = _checkpointed(edges)
     nodes = keys.unionByName(edges.select(F.col("a").alias("node"))).distinct()
-    labels = _checkpointed(nodes.select("node", F.col("node").alias("label")))
+    labels, labels_path = _stored(nodes.select("node", F.col("node").alias("label")))
     for _ in range(max_rounds):
         neighbour = edges.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(
             F.min("label").alias("_nl")
         )
         stepped = labels.join(neighbour.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("_nl", "label")).alias("label")
+            "node",
+            F.least("label", F.coalesce("_nl", "label")).alias("label"),
+            F.col("label").alias("_old"),
         )
         jumped = stepped.join(
             stepped.select(F.col("node").alias("label"), F.col("label").alias("_jl")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("_jl", "label")).alias("label"))
-        jumped = _checkpointed(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        )
-        labels = jumped
-        if changed.limit(1).count() == 0:
+        ).select("node", F.least("label", F.coalesce("_jl", "label")).alias("label"), "_old")
+        # the previous label rides along, so the change test reads the checkpoint alone
+        jumped, jumped_path = _stored(jumped)
+        _remove(spark, labels_path)
+        labels, labels_path = jumped.select("node", "label"), jumped_path
+        if jumped.where(F.col("label") != F.col("_old")).limit(1).count() == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     registered = keys.select(F.col("node"), F.lit(True).alias("_reg"))

@@ -12,14 +12,19 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that must write (Bronze runs, Gold snapshots, stream checkpoints) keep their
-    data below this folder so every executor sees it. A session without the setting
-    (a local test) gets a fresh local folder, set as its checkpoint directory.
+    data below this folder so every executor sees it. Only a local-mode session (a test
+    on one machine) without the setting gets a fresh folder of its own; on a cluster a
+    missing setting is an error, since a machine-local folder is not shared.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            sc.setCheckpointDir(root)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="civicflow-")
         sc.setCheckpointDir(root)
     return root.rstrip("/")
