@@ -20,6 +20,7 @@ when the key side is measured small, and splits a skewed key's partition otherwi
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,26 +142,40 @@ def daily_load(
     """
     run_ts = run_ts.replace(microsecond=0)
     sources = {name: read_staging(spark, staging_folder, spec) for name, spec in STAGING_TABLES.items()}
-    for name, spec in STAGING_TABLES.items():
-        empty_source_guard(sources[name], name, spec.split_column)
+    _each(lambda name: empty_source_guard(sources[name], name, STAGING_TABLES[name].split_column), sources)
 
-    report: list[tuple[str, str, int]] = []
-    bronze: dict[str, DataFrame] = {}
-    for name, spec in STAGING_TABLES.items():
-        path, rows = layers.bronze_write(type_bronze(spec, sources[name]), root, spec.entity, name, run_ts)
-        report.append(("bronze", name, rows))
-        bronze[name] = spark.read.parquet(path)
+    def write_bronze(name: str) -> tuple[str, int]:
+        spec = STAGING_TABLES[name]
+        return layers.bronze_write(type_bronze(spec, sources[name]), root, spec.entity, name, run_ts)
+
+    written = _each(write_bronze, STAGING_TABLES)
+    report = [("bronze", name, written[name][1]) for name in STAGING_TABLES]
+    bronze = {name: spark.read.parquet(written[name][0]) for name in STAGING_TABLES}
 
     if gate is not None:
         gate(bronze)
 
-    for table, (entity, _, _) in GOLD_TABLES.items():
-        _, rows = layers.gold_publish(build_gold(table, bronze), root, entity, table, run_ts)
-        report.append(("gold", table, rows))
+    def publish(table: str) -> tuple[str, int]:
+        return layers.gold_publish(build_gold(table, bronze), root, GOLD_TABLES[table][0], table, run_ts)
 
+    published = _each(publish, GOLD_TABLES)
+    report += [("gold", table, published[table][1]) for table in GOLD_TABLES]
     return spark.createDataFrame(report, "layer string, table_name string, row_count bigint")
 
 
+def _each(work, names) -> dict:
+    """Run ``work(name)`` for every name as concurrent Spark jobs; results by name.
+
+    The jobs of one phase are independent, so submitting them together lets the
+    scheduler fill executor slots that one small table or a stage's tail leaves idle.
+    The first failure is raised once every job of the phase has finished."""
+    names = list(names)
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        futures = {name: pool.submit(work, name) for name in names}
+        wait(futures.values())
+    return {name: futures[name].result() for name in names}
+
+
 __all__ = [
     "GOLD_TABLES",
     "PERSONAL_INFO",
