@@ -174,31 +174,72 @@ def coverage_spells(transactions: DataFrame) -> DataFrame:
 def overlapping_transactions(transactions: DataFrame) -> DataFrame:
     """Pairs of one person's periods (by message number) that share at least one day.
 
-    An equi-join on the person with the overlap test as its condition: only
-    overlapping pairs leave the join. Adaptive execution splits a person whose rows
-    crowd one partition across several tasks."""
+    Output-sensitive: no pair is formed unless it overlaps. Each person's periods are
+    ranked by start; a period overlaps exactly the later-ranked periods that start on or
+    before its end, which are the ranks just after its own up to the number of the
+    person's periods starting on or before that end. Those counts come from a calendar
+    of starts per person and day (a running sum over days, so its size is bounded by the
+    calendar, not by the person's row count), and the pairs are generated from rank
+    ranges and joined back on (person, rank), a key held by one row. A person holding a
+    third of all periods therefore costs work in proportion to the pairs it really has.
+    A period ending before it starts covers no day and pairs with nothing."""
     rows = (
         transactions.where(F.col("message_num").isNotNull())
         .select(SSN, "message_num", "Start_Date", F.coalesce("End_Date", F.lit(OPEN_END)).alias("_end"), "End_Date")
+        .where(F.col("_end") >= F.col("Start_Date"))
         .distinct()
     )
-    a = rows.alias("a")
-    b = rows.alias("b")
-    cond = (
-        (F.col(f"a.{SSN}") == F.col(f"b.{SSN}"))
-        & (F.col("a.message_num") < F.col("b.message_num"))
-        & (F.col("a.Start_Date") <= F.col("b._end"))
-        & (F.col("b.Start_Date") <= F.col("a._end"))
+    marks = rows.select(
+        SSN,
+        F.explode(
+            F.array(
+                F.struct(F.col("Start_Date").alias("_day"), F.lit(1).alias("_start")),
+                F.struct(F.col("_end").alias("_day"), F.lit(0).alias("_start")),
+            )
+        ).alias("_m"),
+    ).select(SSN, "_m._day", "_m._start")
+    by_day = Window.partitionBy(SSN).orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
+    calendar = (
+        marks.groupBy(SSN, "_day")
+        .agg(F.sum("_start").alias("_starts"))
+        .withColumn("_through", F.sum("_starts").over(by_day))
+    )
+    same_start = Window.partitionBy(SSN, "Start_Date").orderBy(
+        "message_num", "_end", F.col("End_Date").asc_nulls_first()
     )
-    both_open = F.col("a.End_Date").isNull() & F.col("b.End_Date").isNull()
-    shared = F.datediff(F.least("a._end", "b._end"), F.greatest("a.Start_Date", "b.Start_Date")) + 1
-    pairs = a.join(b, cond, "inner").select(
-        F.col(f"a.{SSN}").alias(SSN),
-        F.col("a.message_num").alias("message_num_a"),
-        F.col("b.message_num").alias("message_num_b"),
-        F.when(both_open, F.lit(None)).otherwise(shared).cast("int").alias("overlap_days"),
+    ranked = (
+        rows.join(
+            calendar.select(SSN, F.col("_day").alias("Start_Date"), (F.col("_through") - F.col("_starts")).alias("_before")),
+            [SSN, "Start_Date"],
+        )
+        .join(calendar.select(SSN, F.col("_day").alias("_end"), F.col("_through").alias("_last")), [SSN, "_end"])
+        .withColumn("_rank", F.col("_before") + F.row_number().over(same_start))
     )
-    return pairs.groupBy(SSN, "message_num_a", "message_num_b").agg(F.max("overlap_days").alias("overlap_days"))
+    ranked = ranked.select(SSN, "_rank", "_last", "message_num", "Start_Date", "_end", "End_Date")
+    later = ranked.where(F.col("_last") > F.col("_rank")).select(
+        SSN,
+        F.col("message_num").alias("_m1"),
+        F.col("Start_Date").alias("_s1"),
+        F.col("_end").alias("_e1"),
+        F.col("End_Date").alias("_o1"),
+        F.explode(F.sequence(F.col("_rank") + 1, F.col("_last"))).alias("_rank"),
+    )
+    other = ranked.select(
+        SSN,
+        "_rank",
+        F.col("message_num").alias("_m2"),
+        F.col("Start_Date").alias("_s2"),
+        F.col("_end").alias("_e2"),
+        F.col("End_Date").alias("_o2"),
+    )
+    pairs = later.join(other, [SSN, "_rank"]).where(F.col("_m1") != F.col("_m2"))
+    both_open = F.col("_o1").isNull() & F.col("_o2").isNull()
+    shared = F.datediff(F.least("_e1", "_e2"), F.greatest("_s1", "_s2")) + 1
+    return pairs.groupBy(
+        SSN,
+        F.least("_m1", "_m2").alias("message_num_a"),
+        F.greatest("_m1", "_m2").alias("message_num_b"),
+    ).agg(F.max(F.when(both_open, F.lit(None)).otherwise(shared).cast("int")).alias("overlap_days"))
 
 
 def citizen_income_profile(registry: DataFrame, salaries: DataFrame) -> DataFrame:
@@ -415,7 +456,7 @@ SELECT a.Social_Security_Number, a.message_num AS message_num_a, b.message_num A
        max(CAST(CASE WHEN a.End_Date IS NULL AND b.End_Date IS NULL THEN NULL
                 ELSE least(a.e, b.e) - greatest(a.s, b.s) + 1 END AS INTEGER)) AS overlap_days
 FROM r a JOIN r b ON a.Social_Security_Number = b.Social_Security_Number
-  AND a.message_num < b.message_num AND a.s <= b.e AND b.s <= a.e
+  AND a.message_num < b.message_num AND greatest(a.s, b.s) <= least(a.e, b.e)
 GROUP BY 1, 2, 3
 """
 
