@@ -140,13 +140,19 @@ def coverage_spells(transactions: DataFrame) -> DataFrame:
     """Merge each person's periods that overlap or touch into continuous spells.
 
     Gaps and islands: ordered by start, a period opens a new spell when it starts more
-    than one day after the latest end seen so far for the person."""
+    than one day after the latest end seen so far for the person. Periods starting on the
+    same day always share a spell, so they are first reduced (before the shuffle) to one
+    row per person and start day; the ordered window then runs over a person's distinct
+    start days, a number bounded by the calendar however many rows the person holds."""
     periods = transactions.select(
         SSN, "Start_Date", F.coalesce("End_Date", F.lit(OPEN_END)).alias("_end")
     ).where(F.col("_end") >= F.col("Start_Date"))
-    order = Window.partitionBy(SSN).orderBy("Start_Date", "_end")
+    days = periods.groupBy(SSN, "Start_Date").agg(
+        F.max("_end").alias("_end"), F.count(F.lit(1)).alias("_periods")
+    )
+    order = Window.partitionBy(SSN).orderBy("Start_Date")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    marked = periods.withColumn("_reach", F.max("_end").over(before)).withColumn(
+    marked = days.withColumn("_reach", F.max("_end").over(before)).withColumn(
         "_new",
         F.when(F.col("_reach").isNull() | (F.datediff("Start_Date", "_reach") > 1), 1).otherwise(0),
     )
@@ -156,7 +162,7 @@ def coverage_spells(transactions: DataFrame) -> DataFrame:
         .agg(
             F.min("Start_Date").alias("spell_start"),
             F.max("_end").alias("spell_end"),
-            F.count(F.lit(1)).alias("periods"),
+            F.sum("_periods").alias("periods"),
         )
         .select(
             SSN,

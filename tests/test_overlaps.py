@@ -1,4 +1,4 @@
-"""The overlap report against a brute-force pairing of small, odd period tables."""
+"""Period reports (overlaps, coverage spells) against brute-force versions on small, odd tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import random
 
 from pyspark.sql import types as T
 
-from civicflow.operators.analytics import overlapping_transactions
+from civicflow.operators.analytics import coverage_spells, overlapping_transactions
 
 SCHEMA = T.StructType([
     T.StructField("Social_Security_Number", T.DecimalType(10, 0), False),
@@ -86,3 +86,30 @@ def test_touching_equal_and_open_periods(spark):
         (r[1], r[2]): r[3] for r in overlapping_transactions(spark.createDataFrame(rows, SCHEMA)).collect()
     }
     assert got == {(1, 2): 1, (3, 4): None}
+
+
+def brute_spells(rows):
+    by_person = {}
+    for r in rows:
+        end = r[2] or FAR
+        if end >= r[1]:
+            by_person.setdefault(r[0], []).append((r[1], end))
+    out = set()
+    for person, items in by_person.items():
+        items.sort()
+        start, end, n = items[0][0], items[0][1], 1
+        for s, e in items[1:]:
+            if (s - end).days > 1:
+                out.add((person, start, end, n))
+                start, end, n = s, e, 1
+            else:
+                end, n = max(end, e), n + 1
+        out.add((person, start, end, n))
+    return {(p, s, e, n, None if e == FAR else (e - s).days + 1) for p, s, e, n in out}
+
+
+def test_spells_match_brute_force(spark):
+    for seed in range(3):
+        rows = periods(seed + 10, 200)
+        got = {tuple(r) for r in coverage_spells(spark.createDataFrame(rows, SCHEMA)).collect()}
+        assert got == brute_spells(rows)
