@@ -64,9 +64,11 @@ def family_generations(registry: DataFrame, max_rounds: int = 1000) -> DataFrame
     base = _checkpointed(base)
 
     spark = registry.sparkSession
-    resolved, resolved_path = _stored(base.where(F.col("parents") == 0).select(KEY, F.lit(0).alias("depth")))
-    frontier, frontier_path = resolved, None
+    # the resolved set is the union of every round's folder, so a round writes only its news
+    frontier, first_path = _stored(base.where(F.col("parents") == 0).select(KEY, F.lit(0).alias("depth")))
+    round_paths = [first_path]
     for _ in range(max_rounds):
+        resolved = spark.read.parquet(*round_paths)
         # children that have at least one parent in the newest frontier are candidates
         candidates = links.join(frontier.select(F.col(KEY).alias("parent")), "parent", "left_semi").select(
             "child"
@@ -88,12 +90,9 @@ def family_generations(registry: DataFrame, max_rounds: int = 1000) -> DataFrame
         if new.limit(1).count() == 0:
             _remove(spark, new_path)
             break
-        previous_path = resolved_path
-        resolved, resolved_path = _stored(resolved.unionByName(new))
-        _remove(spark, previous_path)
-        if frontier_path is not None:
-            _remove(spark, frontier_path)
-        frontier, frontier_path = new, new_path
+        round_paths.append(new_path)
+        frontier = new
+    resolved = spark.read.parquet(*round_paths)
     return base.join(resolved, KEY, "left").select(KEY, "depth", "parents")
 
 
