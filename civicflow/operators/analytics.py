@@ -50,27 +50,25 @@ def salary_by_sector_month(registry: DataFrame, salaries: DataFrame) -> DataFram
 
 
 def top_workplaces_by_payroll(salaries: DataFrame, top: int = 20) -> DataFrame:
-    """The ``top`` employers by total salary, with records, people and the usual name."""
+    """The ``top`` employers by total salary, with records, people and the usual name.
+
+    One scan and one aggregate per employer: the usual name is the aggregate's mode of
+    the trimmed, lower-cased names (the smallest among equally frequent ones), so the
+    dominant employer is combined from per-task partial buffers like every other."""
     wnn = "Workplace_National_Number"
-    rows = salaries.where(F.col(wnn).isNotNull())
-    totals = rows.groupBy(wnn).agg(
-        F.sum("Salary").cast("decimal(20,3)").alias("total_salary"),
-        F.count(F.lit(1)).alias("records"),
-        F.count_distinct(strict_long(KEY)).alias("people"),
-    )
-    leaders = totals.orderBy(F.col("total_salary").desc_nulls_last(), F.col(wnn).asc()).limit(top)
-    names = (
-        rows.select(wnn, F.lower(F.trim("Workplace_Name")).alias("name"))
-        .where(F.col("name").isNotNull())
-        .groupBy(wnn, "name")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .join(leaders.select(wnn), wnn, "left_semi")
+    totals = (
+        salaries.where(F.col(wnn).isNotNull())
         .groupBy(wnn)
-        .agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("name"))).alias("_m"))
-        .select(wnn, F.col("_m.name").alias("workplace_name"))
+        .agg(
+            F.sum("Salary").cast("decimal(20,3)").alias("total_salary"),
+            F.count(F.lit(1)).alias("records"),
+            F.count_distinct(strict_long(KEY)).alias("people"),
+            F.mode(F.lower(F.trim("Workplace_Name")), deterministic=True).alias("workplace_name"),
+        )
     )
+    leaders = totals.orderBy(F.col("total_salary").desc_nulls_last(), F.col(wnn).asc()).limit(top)
     ranking = Window.orderBy(F.col("total_salary").desc_nulls_last(), F.col(wnn).asc())
-    return leaders.join(names, wnn, "left").select(
+    return leaders.select(
         F.row_number().over(ranking).cast("int").alias("rank"),
         wnn,
         "workplace_name",
