@@ -81,7 +81,9 @@ def registry_status_history(registry: DataFrame) -> DataFrame:
 
     Rows with one stamp and different statuses resolve to the greatest status (taken as
     the later one), so each stamp carries one status; runs of equal status then merge
-    into versions. Windows are partitioned by citizen, whose rows are few."""
+    into versions. Rows are first reduced (before the shuffle) to one per citizen and
+    stamp, so a citizen's window holds its distinct load stamps, not its re-delivered
+    rows."""
     from pyspark.sql import Window
 
     per_stamp = (
