@@ -5,8 +5,9 @@ an edge table, one shuffle per round; the number of rounds follows the depth of
 family trees, not the number of people. Every round's state is written as a Parquet
 table below the shared checkpoint folder and read back, so lineage stays one round long,
 a lost executor recomputes at most one round, and each round is computed once (a
-``DataFrame.checkpoint`` would run the round a second time to write it). A round's
-folder is removed once a newer round has replaced it.
+``DataFrame.checkpoint`` would run the round a second time to write it). Ancestry keeps
+every round's folder, since together they hold the result; a round of cluster labels is
+removed once the next round has replaced it.
 """
 
 from __future__ import annotations
