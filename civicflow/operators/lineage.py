@@ -101,10 +101,13 @@ def household_components(registry: DataFrame, max_rounds: int = 1000) -> DataFra
     """Connected family clusters, each node labelled by the smallest number in its cluster.
 
     Nodes are registry keys and every recorded parent number; edges join a child to each
-    parent, undirected. Labels propagate by alternating two steps until nothing changes:
-    each node takes the smallest label among itself and its neighbours, then each label
-    jumps to its own label's label (pointer jumping), which halves path lengths so the
-    rounds grow with the logarithm of a cluster's diameter."""
+    parent, undirected. Every label is a node of the same cluster and labels only fall.
+    Each round, every edge (a, b) offers b's label both to a and to the node that is a's
+    label (hooking a's whole tree below the smaller label, not just a), each node keeps
+    the smallest offer, and then every label jumps to its own label's label (pointer
+    jumping). Trees merge at their roots and paths halve, so the rounds grow with the
+    logarithm of a cluster's size. A round that changes no label proves every edge joins
+    equal labels, so each cluster carries one label, which is its smallest node."""
     links = parent_links(registry)
     keys = registry.select(strict_long(KEY).alias("node")).where(F.col("node").isNotNull()).distinct()
     edges = links.select(F.col("child").alias("a"), F.col("parent").alias("b")).unionByName(
@@ -115,9 +118,13 @@ def household_components(registry: DataFrame, max_rounds: int = 1000) -> DataFra
     nodes = keys.unionByName(edges.select(F.col("a").alias("node"))).distinct()
     labels, labels_path = _stored(nodes.select("node", F.col("node").alias("label")))
     for _ in range(max_rounds):
-        neighbour = edges.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(
-            F.min("label").alias("_nl")
+        ends = edges.join(labels.select(F.col("node").alias("a"), F.col("label").alias("_la")), "a").join(
+            labels.select(F.col("node").alias("b"), F.col("label").alias("_lb")), "b"
         )
+        offers = ends.select(F.col("a").alias("node"), "_lb").unionByName(
+            ends.select(F.col("_la").alias("node"), "_lb")
+        )
+        neighbour = offers.groupBy(F.col("node").alias("a")).agg(F.min("_lb").alias("_nl"))
         stepped = labels.join(neighbour.withColumnRenamed("a", "node"), "node", "left").select(
             "node",
             F.least("label", F.coalesce("_nl", "label")).alias("label"),

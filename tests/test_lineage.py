@@ -109,3 +109,22 @@ def test_components_on_the_registry(spark, odd):
     df = spark.createDataFrame(rows, COLS)
     got = {r.National_Number: (r.component, r.component_size, r.registered) for r in lineage.household_components(df).collect()}
     assert got == python_components(rows)
+
+
+def test_components_on_long_and_scrambled_chains(spark):
+    import random
+
+    rnd = random.Random(5)
+    rows = []
+    # made-up families: one line of 80 generations numbered upwards, one numbered downwards
+    for i in range(1, 80):
+        rows.append((str(1000 + i), str(1000 + i + 1), None))
+        rows.append((str(5000 - i), None, str(5000 - i - 1)))
+    # and a scrambled line whose numbers follow no order, linked to the first by a marriage child
+    line = rnd.sample(range(7000, 7100), 100)
+    for child, parent in zip(line, line[1:]):
+        rows.append((str(child), str(parent), None))
+    rows.append(("9999", str(line[-1]), "1040"))
+    got = {r.National_Number: (r.component, r.component_size, r.registered)
+           for r in lineage.household_components(spark.createDataFrame(rows, COLS)).collect()}
+    assert got == python_components(rows)
