@@ -198,8 +198,12 @@ def candidate_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _links(near: DataFrame) -> DataFrame:
-    return near.select(F.col("set_key").alias("a"), F.explode(F.filter("near", lambda n: n["linked"])).alias("n")).select(
-        "a", F.col("n.pivot").alias("b"))
+    """a, b: each member with the first pivot it links to, and that pivot with the member's others.
+    Members of one group share the latter, so the links stay about as many as the members."""
+    linked = near.select("set_key", F.transform(F.filter("near", lambda n: n["linked"]), lambda n: n["pivot"]).alias("p"))
+    linked = linked.where(F.size("p") > 0).select("set_key", F.array_sort("p").alias("p"))
+    others = linked.select(F.col("p")[0].alias("a"), F.explode("p").alias("b")).distinct()
+    return linked.select(F.col("set_key").alias("a"), F.col("p")[0].alias("b")).unionByName(others)
 
 
 def _group_members(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
