@@ -210,10 +210,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     found = stored(docs.select("doc_id", "text_key", "text").mapInArrow(
         _context_rows(length), "doc_id long, text_key long, key long, context long, first long, starts long, place long"), "contexts")
     one = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key", "first", "starts", "place")).alias("one")
-    distinct = found.repartition("key").groupBy("key", "context").agg(F.count("*").alias("copies"), one)
-    loads = found.repartition("key").groupBy("key").agg(
-        (F.min("context") != F.max("context")).alias("open"), F.sum(F.col("starts") + length).alias("load"))
-    distinct = stored(distinct.join(loads, "key").where("copies > 1 or open"), "contexts-distinct")
+    sums = stored(found.groupBy("key", "context").agg(F.count("*").alias("copies"), one), "contexts-counted")
+    loads = sums.groupBy("key").agg((F.min("context") != F.max("context")).alias("open"),
+                                    F.sum(F.col("one.starts") + length).alias("load"))
+    distinct = stored(sums.join(loads, "key").where("copies > 1 or open"), "contexts-distinct")
 
     wanted = distinct.where("open").groupBy(F.col("one.doc_id").alias("_id"), F.col("one.text_key").alias("_key")).agg(
         F.collect_list(F.struct("key", "context", "one.first", "one.starts", "one.place")).alias("wanted"))
