@@ -73,9 +73,10 @@ class Index:
         sides = [hashed_words(pa.array([i[side] or "" for i in items], pa.string()), ALPHANUMERIC) for side in (1, 2)]
         words = [[s.hashes[a:b] for a, b in zip(s.bounds, s.bounds[1:])] for s in sides]
         whole = [np.concatenate(pair) for pair in zip(*words)]
-        self.words, frequency = np.unique(np.concatenate([np.unique(w) for w in whole]), return_counts=True)
+        self.words, frequency = np.unique(
+            np.concatenate([np.zeros(0, np.uint64), *map(np.unique, whole)]), return_counts=True)
         rarity = np.log(1 + (len(items) - frequency + 0.5) / (frequency + 0.5))
-        usual = np.mean([w.size for w in whole])
+        usual = max(1, sum(w.size for w in whole)) / max(1, len(whole))
         order = sorted((i for i, w in enumerate(whole) if w.size), key=lambda i: whole[i].size)
         self.blocks, start = [], 0
         while start < len(order):

@@ -45,4 +45,8 @@ PAGES = [
     f'''<body><div class="topbar">{MENU}</div><div class="page"><div class="entry" data-main="yes"><h2>{SHORT}</h2><p>{LONG}</p><p>{WORD}</p></div>
     <div class="comments-area"><p>{SHORT}</p><p>{LONG}</p></div></div><div class="sidebar"><p>{SHORT}</p></div><form><p>{WORD}</p></form></body>''',
     f'''<body><div><div><a href="/">{WORD}</a></div><div data-main="yes"><h1>{WORD}</h1><p>{LONG}</p><p>{SHORT}</p><p>{LONG}</p></div></div></body>''',
+    f'''<nav><a href="/">{WORD}</a></nav><article data-main="yes"><h1>{WORD}</h1><p>{SHORT}</p><p>{WORD}</p>
+    <div class="comments" data-main="no"><p>{SHORT}</p></div></article><footer>{WORD}</footer>''',
+    f'''<body><article data-main="yes"><h1>{SHORT}</h1><p>{LONG}</p><div class="comment" data-main="no"><p>{SHORT}</p></div><aside data-main="no"><p>{SHORT}</p></aside>
+    <div class="notice" data-main="no"><p>{SHORT}</p></div><form data-main="no"><p>{SHORT}</p></form><div class="advert" data-main="no"><p>{SHORT}</p></div><p>{SHORT}</p></article></body>''',
 ]

@@ -34,7 +34,7 @@ BLOCKS = frozenset("""address article aside blockquote body button caption dd de
 #: a start tag ends open elements of these kinds that stand between it and its container
 ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 SMOOTHING = 0.3
-EPOCHS, RATE, DECAY = 150, 0.05, 0.03
+EPOCHS, RATE, DECAY = 300, 0.05, 0.03
 
 
 @dataclass

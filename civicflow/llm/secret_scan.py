@@ -27,7 +27,8 @@ ASSIGNED = re.compile(
     re.IGNORECASE | re.ASCII)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{24,}(?:={1,2}|(?:\.[A-Za-z0-9_-]+){2})?")
+ENCODED = re.compile(
+    r"(?<![A-Za-z0-9+/_=-])(?:eyJ[A-Za-z0-9_-]+(?:\.[A-Za-z0-9_-]+){2}|[A-Za-z0-9+/_-]{24,}={0,2})")
 PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
 
 #: kinds in the order in which spans with the same start are listed
