@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.functions.casts import diplomat_flag, strict_int, strict_long
+from civicflow.operators.components import stored
 from civicflow.operators.registry import latest_per_key, registry_keys
 
 KEY = "National_Number"
@@ -32,7 +33,8 @@ OPEN_END = dt.date(9999, 12, 31)
 def registered_salaries(registry: DataFrame, salaries: DataFrame) -> DataFrame:
     """Salary rows (key as bigint) whose key is in the registry, each kept once."""
     keyed = salaries.withColumn(KEY, strict_long(KEY))
-    return keyed.join(registry_keys(registry), KEY, "left_semi")
+    # adaptive execution splits a hot key only in a join of stored tables
+    return keyed.join(stored(registry_keys(registry))[0], KEY, "left_semi")
 
 
 def salary_by_sector_month(registry: DataFrame, salaries: DataFrame) -> DataFrame:
@@ -325,8 +327,8 @@ def age_band_by_country(registry: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
-def approx_distinct_insured_by_workplace(salaries: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per employer: exact records and a HyperLogLog++ estimate of distinct insured people.
+def approx_distinct_insured_by_workplace(salaries: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Per employer: exact records and a HyperLogLog estimate of distinct insured people.
 
     The sketch is a fixed-size combinable buffer, so the dominant employer is merged
     from per-task partial sketches without shuffling its rows' values."""
@@ -336,7 +338,7 @@ def approx_distinct_insured_by_workplace(salaries: DataFrame, rsd: float = 0.01)
         .groupBy(wnn)
         .agg(
             F.count(F.lit(1)).alias("records"),
-            F.approx_count_distinct(SSN, rsd).alias("approx_people"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.col(SSN).cast("bigint"), F.lit(sketch_bits))).alias("approx_people"),
         )
     )
 

@@ -83,10 +83,10 @@ def write_partitioned(df: DataFrame, path: str, column: str) -> DataFrame:
     """Write ``df`` partitioned by ``column`` (one folder per value, NULL in Spark's default
     partition folder) and return rows written per partition, read back from the folders.
 
-    Rows are clustered by the column before the write so each task writes few folders; a
-    value holding many rows is spread over several tasks by the range partitioner."""
+    Rows are clustered by the column before the write so each task writes few folders; adaptive
+    execution splits the rebalanced partition of a value that holds many rows over several tasks."""
     spark = df.sparkSession
-    df.repartitionByRange(F.col(column)).write.mode("errorifexists").partitionBy(column).parquet(path)
+    df.hint("rebalance", F.col(column)).write.mode("errorifexists").partitionBy(column).parquet(path)
     written = spark.read.parquet(path)
     return written.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
 

@@ -14,12 +14,14 @@ readable. Only folder names are listed on the driver; no table rows are collecte
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 BRONZE = "staging"
 GOLD = "dwh"
+RUN_ID = re.compile(r"\d{8}_\d{6}")
 
 
 def run_id(run_ts: dt.datetime) -> str:
@@ -125,7 +127,9 @@ def gold_version_path(
     """The newest complete snapshot of ``day`` (optionally published no later than a time)."""
     folder = day_path(root, entity, table, day)
     limit = run_id(at_or_before) if at_or_before else None
-    for name in sorted(list_folders(spark, folder), reverse=True):
+    # Bronze runs lie in the same day folder; their names lead with the table's
+    versions = [name for name in list_folders(spark, folder) if RUN_ID.fullmatch(name)]
+    for name in sorted(versions, reverse=True):
         if limit is not None and name > limit:
             continue
         if _complete(spark, f"{folder}/{name}"):

@@ -16,28 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.functions.casts import strict_long
-from civicflow.session import fresh_folder
+from civicflow.operators.components import connected_components, remove, stored
 
 KEY = "National_Number"
 PARENTS = ("Father_National_Number", "Mother_National_Number")
 
-def _stored(df: DataFrame) -> tuple[DataFrame, str]:
-    """``df`` written once to a fresh folder below the shared root, read back; and the folder."""
-    spark = df.sparkSession
-    path = fresh_folder(spark, "graph-round")
-    df.write.parquet(path)
-    return spark.read.parquet(path), path
-
-
-def _checkpointed(df: DataFrame) -> DataFrame:
-    return _stored(df)[0]
-
-
-def _remove(spark, path: str) -> None:
-    """Remove a round folder this job wrote, once a newer round has replaced it."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+def _written(df: DataFrame) -> DataFrame:
+    return stored(df)[0]
 
 
 def parent_links(registry: DataFrame) -> DataFrame:
@@ -47,7 +32,7 @@ def parent_links(registry: DataFrame) -> DataFrame:
     return links.where(F.col("child").isNotNull() & F.col("parent").isNotNull()).distinct()
 
 
-def family_generations(registry: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def family_generations(registry: DataFrame) -> DataFrame:
     """Per citizen: depth of known ancestry inside the registry and distinct counted parents.
 
     depth 0: no counted parent (a parent counts only when it is a citizen); otherwise
@@ -57,18 +42,18 @@ def family_generations(registry: DataFrame, max_rounds: int = 1000) -> DataFrame
     links = parent_links(registry).join(
         citizens.withColumnRenamed(KEY, "parent"), "parent", "left_semi"
     )
-    links = _checkpointed(links)
+    links = _written(links)
     parents = links.groupBy("child").agg(F.count(F.lit(1)).cast("int").alias("parents"))
     base = citizens.join(parents.withColumnRenamed("child", KEY), KEY, "left").select(
         KEY, F.coalesce("parents", F.lit(0)).cast("int").alias("parents")
     )
-    base = _checkpointed(base)
+    base = _written(base)
 
     spark = registry.sparkSession
     # the resolved set is the union of every round's folder, so a round writes only its news
-    frontier, first_path = _stored(base.where(F.col("parents") == 0).select(KEY, F.lit(0).alias("depth")))
+    frontier, first_path = stored(base.where(F.col("parents") == 0).select(KEY, F.lit(0).alias("depth")))
     round_paths = [first_path]
-    for _ in range(max_rounds):
+    while True:
         resolved = spark.read.parquet(*round_paths)
         # children that have at least one parent in the newest frontier are candidates
         candidates = links.join(frontier.select(F.col(KEY).alias("parent")), "parent", "left_semi").select(
@@ -87,9 +72,9 @@ def family_generations(registry: DataFrame, max_rounds: int = 1000) -> DataFrame
             .select(F.col("child").alias(KEY), (F.col("_max") + 1).cast("int").alias("depth"))
             .join(resolved.select(KEY), KEY, "left_anti")
         )
-        new, new_path = _stored(new)
+        new, new_path = stored(new)
         if new.limit(1).count() == 0:
-            _remove(spark, new_path)
+            remove(spark, new_path)
             break
         round_paths.append(new_path)
         frontier = new
@@ -97,49 +82,17 @@ def family_generations(registry: DataFrame, max_rounds: int = 1000) -> DataFrame
     return base.join(resolved, KEY, "left").select(KEY, "depth", "parents")
 
 
-def household_components(registry: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def household_components(registry: DataFrame) -> DataFrame:
     """Connected family clusters, each node labelled by the smallest number in its cluster.
 
     Nodes are registry keys and every recorded parent number; edges join a child to each
-    parent, undirected. Every label is a node of the same cluster and labels only fall.
-    Each round, every edge (a, b) offers b's label both to a and to the node that is a's
-    label (hooking a's whole tree below the smaller label, not just a), each node keeps
-    the smallest offer, and then every label jumps to its own label's label (pointer
-    jumping). Trees merge at their roots and paths halve, so the rounds grow with the
-    logarithm of a cluster's size. A round that changes no label proves every edge joins
-    equal labels, so each cluster carries one label, which is its smallest node."""
-    links = parent_links(registry)
+    parent, undirected."""
     keys = registry.select(strict_long(KEY).alias("node")).where(F.col("node").isNotNull()).distinct()
-    edges = links.select(F.col("child").alias("a"), F.col("parent").alias("b")).unionByName(
-        links.select(F.col("parent").alias("a"), F.col("child").alias("b"))
-    ).where(F.col("a") != F.col("b")).distinct()
-    spark = registry.sparkSession
-    edges = _checkpointed(edges)
-    nodes = keys.unionByName(edges.select(F.col("a").alias("node"))).distinct()
-    labels, labels_path = _stored(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        ends = edges.join(labels.select(F.col("node").alias("a"), F.col("label").alias("_la")), "a").join(
-            labels.select(F.col("node").alias("b"), F.col("label").alias("_lb")), "b"
-        )
-        offers = ends.select(F.col("a").alias("node"), "_lb").unionByName(
-            ends.select(F.col("_la").alias("node"), "_lb")
-        )
-        neighbour = offers.groupBy(F.col("node").alias("a")).agg(F.min("_lb").alias("_nl"))
-        stepped = labels.join(neighbour.withColumnRenamed("a", "node"), "node", "left").select(
-            "node",
-            F.least("label", F.coalesce("_nl", "label")).alias("label"),
-            F.col("label").alias("_old"),
-        )
-        jumped = stepped.join(
-            stepped.select(F.col("node").alias("label"), F.col("label").alias("_jl")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("_jl", "label")).alias("label"), "_old")
-        # the previous label rides along, so the change test reads the checkpoint alone
-        jumped, jumped_path = _stored(jumped)
-        _remove(spark, labels_path)
-        labels, labels_path = jumped.select("node", "label"), jumped_path
-        if jumped.where(F.col("label") != F.col("_old")).limit(1).count() == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    # an edge to itself makes a citizen without recorded family a cluster of one
+    edges = parent_links(registry).toDF("a", "b").unionByName(keys.select(F.col("node").alias("a"), F.col("node").alias("b")))
+    labels = connected_components(edges)
+    # stored first: adaptive execution then splits the join on a cluster that holds most nodes
+    sizes = _written(labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size")))
     registered = keys.select(F.col("node"), F.lit(True).alias("_reg"))
     return (
         labels.join(sizes, "label")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -181,11 +182,14 @@ def csv_snapshot_scan(spark, folder):
 
 
 def source_probe(spark: SparkSession, folder: str, table: str = "insured_transaction") -> bool:
-    """True when the live source answers: its table can be opened and its schema read."""
+    """True when the live source answers: its table can be opened and its schema read. Only a source
+    that is not there counts as an outage; any other problem is an error."""
     try:
         _t(spark, folder, table).schema
         return True
-    except Exception:
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from civicflow.functions.casts import diplomat_flag, lenient_int, strict_int, strict_long
 from civicflow.operators import layers
+from civicflow.operators.components import stored
 from civicflow.sources.staging import empty_source_guard, read_staging
 from civicflow.tables import DIMENSIONS_ENTITY, PERSONAL_INFO, STAGING_TABLES, TableSpec
 
@@ -63,8 +64,10 @@ def registry_key_counts(bronze_registry: DataFrame) -> DataFrame:
 
 def registry_join(bronze_registry: DataFrame, df: DataFrame) -> DataFrame:
     """Inner join of every registry row's key to ``df``: a ``df`` row whose key the registry
-    holds n times appears n times. The key becomes the first column."""
-    counts = registry_key_counts(bronze_registry)
+    holds n times appears n times. The key becomes the first column.
+
+    The counts are stored first: adaptive execution then splits a key that holds many rows."""
+    counts, _ = stored(registry_key_counts(bronze_registry))
     others = [c for c in df.columns if c != KEY]
     joined = df.join(counts, KEY, "inner")
     return joined.select(

@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicflow.operators.layers import list_folders
+
 # Column line that opens every backup of the period table, in field order.
 SNAPSHOT_HEADER = "Social_Security_Number,Start_Date,End_Date,Salary_Amount,message_num"
 SNAPSHOT_FIELDS = ("Social_Security_Number", "Start_Date", "End_Date", "Salary_Amount", "message_num")
@@ -189,14 +191,22 @@ def _convert(text: Column, to: str) -> tuple[Column, Column]:
     return v, text.isNull() | v.isNotNull()
 
 
-def decode_messages(messages: DataFrame, fields: dict[str, str] | None = None) -> DataFrame:
+def object_keys(text: str) -> Column:
+    """Keys of a text that is one JSON object and nothing else; NULL for any other text."""
+    alone = (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & F.rtrim(text).endswith("}")
+    return F.when(alone, F.json_object_keys(text))
+
+
+def decode_messages(messages: DataFrame, fields: dict[str, str] | None = None,
+                    required: set[str] | None = None) -> DataFrame:
     """Add the typed message fields, ``_keys`` (the object's keys, NULL when the value is not
-    a JSON object) and ``is_valid`` (an object whose present fields all convert).
+    a JSON object) and ``is_valid`` (an object whose present fields all convert, or only those
+    in ``required`` where that is given; another field that does not convert is NULL).
 
     Fields are read as text first, so a number keeps its exact digits and a value that
     does not convert is told apart from an absent one."""
     fields = fields or MESSAGE_FIELDS
-    keys = F.json_object_keys("msg_value")
+    keys = object_keys("msg_value")
     parsed = messages.withColumn("_keys", keys).withColumn(
         "_j", F.from_json("msg_value", _json_text_schema(fields))
     )
@@ -204,7 +214,8 @@ def decode_messages(messages: DataFrame, fields: dict[str, str] | None = None) -
     for name, to in fields.items():
         v, ok = _convert(F.col(f"_j.{name}"), to)
         values[name] = v
-        oks.append(ok)
+        if required is None or name in required:
+            oks.append(ok)
     is_object = F.col("_keys").isNotNull()
     valid = is_object
     for ok in oks:
@@ -268,14 +279,14 @@ def conform_schema(feed: DataFrame) -> DataFrame:
 
 
 def yearly_rows(feed: DataFrame, topic: str = "ssc.insured_yearly_salary") -> DataFrame:
-    """Valid yearly salary messages: integer insurance number and year that fit, amount
-    decimal(9,1) or NULL; other fields ignored."""
+    """Valid yearly salary messages: integer insurance number and year that fit; the amount is
+    decimal(9,1), or NULL where it is absent or unreadable; other fields ignored."""
     fields = {
         "Social_Security_Number": "decimal(10,0)",
         "Salary_Year": "decimal(4,0)",
         "Salary_Amount": "decimal(9,1)",
     }
-    decoded = decode_messages(feed.where(F.col("topic") == F.lit(topic)), fields)
+    decoded = decode_messages(feed.where(F.col("topic") == F.lit(topic)), fields, {"Social_Security_Number", "Salary_Year"})
     return decoded.where(
         F.col("is_valid") & F.col("Social_Security_Number").isNotNull() & F.col("Salary_Year").isNotNull()
     )
@@ -286,11 +297,11 @@ BUS_TABLES = ("insured_transaction", "insured_yearly_salary")
 
 
 def route_by_table(feed: DataFrame, tables: tuple[str, ...] = BUS_TABLES) -> DataFrame:
-    """Messages with a JSON object value, tagged with their target staging table (the topic
-    after the 'ssc.' prefix) in ``table_name``, NULL for a topic of no known table."""
+    """Every message, tagged in ``table_name`` with its target staging table (the topic after the
+    'ssc.' prefix); NULL, the quarantine, for a topic of no known table or a value that is no
+    JSON object."""
     target = F.when(F.col("topic").startswith(TOPIC_PREFIX), F.substring_index("topic", TOPIC_PREFIX, -1))
-    routed = feed.withColumn("_keys", F.json_object_keys("msg_value")).where(F.col("_keys").isNotNull())
-    return routed.withColumn("table_name", F.when(target.isin(*tables), target)).drop("_keys")
+    return feed.withColumn("table_name", F.when(target.isin(*tables) & object_keys("msg_value").isNotNull(), target))
 
 
 def publish_messages(df: DataFrame, topic: str, key: str) -> DataFrame:
@@ -343,8 +354,7 @@ class AppendOnlyTable:
 
     def read(self) -> DataFrame:
         base = self.spark.read.parquet(self.base)
-        try:
-            added = self.spark.read.schema(base.schema).parquet(f"{self.appends}/*")
-        except Exception:
+        batches = [f"{self.appends}/{name}" for name in list_folders(self.spark, self.appends) if name.startswith("batch-")]
+        if not batches:
             return base
-        return base.unionByName(added)
+        return base.unionByName(self.spark.read.schema(base.schema).parquet(*batches))
