@@ -5,12 +5,13 @@ necessarily adjacent; a triple counts less the wider it is spread. An insult wit
 missing letter so stays close to the plain one, as does one with an unseen ending. Marks inside a
 word are dropped and single letters in a row are joined before words are compared.
 
-Labels stand on whole texts. Words seen in toxic texts only give the positive examples, words of
-clean texts the negative ones, and the clean words that a first model likes most are added as
+Labels stand on whole texts. Words seen almost only in toxic texts give the positive examples, other
+words of clean texts the negative ones, and the clean words that a first model likes most are added as
 examples for the next. A Nystrom map of the kernel on some landmark words makes the machine
 linear, and since the kernel is a sum over triples, all landmarks fold into one weight per triple:
-scoring a text is a table lookup for each of its triples. The text's score is that of its worst
-word, as a probability fitted on the labelled texts.
+scoring a text is a table lookup for each of its triples. The text's score is a probability fitted
+on the labelled texts, from its worst word, how many different words are on the toxic side, and its
+length: a long clean text meets one such word by chance, an insulting one holds several.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ DECAY = 0.7
 #: distances of a triple's second and third letter from its first
 SPREADS = [(a, b) for b in range(2, 6) for a in range(1, b)]
 THRESHOLD = 0.7
+#: a toxic word is so many times as frequent in toxic texts as in clean ones
+LIFT = 50
 LOWEST = -9.0
 
 DROPPED, START = 255, 63
@@ -168,6 +171,22 @@ def trained_table(positive: list[str], negative: list[str], landmarks: int = LAN
     return _expanded(chosen, root @ plane[:-1]), float(plane[-1])
 
 
+def text_features(texts: pa.Array, table: np.ndarray, offset: float) -> np.ndarray:
+    """For each text the value of its worst word, cut at the machine's margins, and the logarithms of how many different words are
+    on the toxic side and of how many words there are."""
+    text = letters(texts)
+    if not len(texts):
+        return np.zeros((0, 3))
+    values = word_values(text, table) + offset
+    blank = np.diff(text.words, append=text.codes.size) == 1
+    values[blank] = LOWEST
+    owner = np.repeat(np.arange(len(texts)), np.diff(text.rows[:-1], append=values.size))
+    # a word's value names it well enough to tell different words apart
+    hits = np.unique(np.stack([owner[values > 0], values[values > 0]]), axis=1)[0].astype(np.int64)
+    counts = [np.bincount(rows, minlength=len(texts)) for rows in (hits, owner[~blank])]
+    return np.column_stack([np.clip(np.maximum.reduceat(values, text.rows[:-1]), -1, 1), *np.log1p(counts)])
+
+
 def worst_words(texts: pa.Array, table: np.ndarray, offset: float) -> np.ndarray:
     """For each text the value of its worst word; LOWEST if it has none."""
     text = letters(texts)
@@ -178,39 +197,42 @@ def worst_words(texts: pa.Array, table: np.ndarray, offset: float) -> np.ndarray
     return np.maximum.reduceat(values, text.rows[:-1])
 
 
-def logistic_fit(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept that turn values into probabilities (Platt's smoothed targets)."""
+def logistic_fit(values: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Slopes and, last, the intercept that turn rows of values into probabilities (Platt's smoothed targets)."""
     hits = labels.sum()
     goal = np.where(labels == 1, (hits + 1) / (hits + 2), 1 / (len(labels) - hits + 2))
     weight = np.where(labels == 1, 0.5 / max(1, hits), 0.5 / max(1, len(labels) - hits))
-    design, fit = np.column_stack([values, np.ones(len(values))]), np.array([1.0, 0.0])
+    design = np.column_stack([values, np.ones(len(values))])
+    fit = np.zeros(design.shape[1])
     for _ in range(50):
         chance = 1 / (1 + np.exp(-np.clip(design @ fit, -30, 30)))
         slope = design.T @ (weight * (chance - goal)) + 1e-5 * fit
-        curve = (design * (weight * chance * (1 - chance))[:, None]).T @ design + 1e-5 * np.eye(2)
+        curve = (design * (weight * chance * (1 - chance))[:, None]).T @ design + 1e-5 * np.eye(fit.size)
         fit = fit - np.clip(np.linalg.solve(curve, slope), -2, 2)
-    return float(fit[0]), float(fit[1])
+    return fit
 
 
 @dataclass
 class Model:
     table: np.ndarray
     offset: float
-    slope: float
-    intercept: float
+    weights: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        values = self.slope * worst_words(texts, self.table, self.offset) + self.intercept
+        values = text_features(texts, self.table, self.offset) @ self.weights[:-1] + self.weights[-1]
         return 1 / (1 + np.exp(-np.clip(values, -30, 30)))
 
 
 def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each labelled text's distinct pairs of a word and the word before it."""
+    """Each labelled text's words, each once, with the word before its first place.
+
+    A long text so counts no more for its words than a short one, and copies of a text give the same pairs."""
     for batch in sliced(batches):
         found = []
         for text in batch.column(0).to_pylist():
             words = (text or "").lower().split()
-            found.append(sorted({pair for pair in zip(words, ["", *words]) if len(pair[0]) < 40}))
+            first = dict(reversed([*zip(words, ["", *words])]))
+            found.append([pair for pair in first.items() if len(pair[0]) < 40])
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         pairs = [pair for text in found for pair in text]
         yield pa.RecordBatch.from_arrays(
@@ -225,9 +247,9 @@ def _with_column(batches, compute, name):
                                              names=[*part.schema.names[1:], name])
 
 
-def evidence(share: float, words: int, chance: float = 0.05) -> float:
+def evidence(share: float, words: int, chance: float = 1.0) -> float:
     """How many uses, all in toxic texts, set a word apart, if toxic texts hold ``share`` of all uses:
-    so many that among ``words`` words none would have them by chance."""
+    so many that of ``words`` words only about ``chance`` would have them by luck."""
     return max(3.0, np.log(chance / words) / np.log(share))
 
 
@@ -244,24 +266,26 @@ def train(texts: DataFrame) -> Model | None:
     if not total.bad or not total.good:
         return None
     least = evidence(total.bad / (total.bad + total.good), total.n)
-    bad = words.where((F.col("good") == 0) & (F.col("bad") >= least)).orderBy(F.desc("bad"), "word").limit(EXAMPLES)
+    toxic = (F.col("bad") >= least) & (F.col("bad") * total.good >= LIFT * F.col("good") * total.bad)
+    bad = words.where(toxic).orderBy(F.desc("bad"), "word").limit(EXAMPLES)
     positive = [r.word for r in bad.collect()]
-    good = words.where("good > 0").withColumn("draw", F.xxhash64("word"))
+    clean = words.where((F.col("good") > 0) & ~toxic)
+    good = clean.withColumn("draw", F.xxhash64("word"))
     negative = [r.word for r in good.orderBy("draw").limit(EXAMPLES).collect()]
     if not positive or not negative:
         return None
     for _ in range(ROUNDS):
         table, offset = trained_table(positive, negative)
-        liked = words.where("good > 0").select("word", F.col("word").alias("name")).mapInArrow(
+        liked = clean.select("word", F.col("word").alias("name")).mapInArrow(
             lambda batches: _with_column(batches, lambda t: worst_words(t, table, offset), "value"), "name string, value double")
         hard = [r.name for r in liked.where("value > -0.5").orderBy(F.desc("value"), "name").limit(EXAMPLES // 2).collect()]
         new = sorted(set(hard) - set(negative))
         if not new:
             break
         negative += new
-    values = rows.mapInArrow(
-        lambda batches: _with_column(batches, lambda t: worst_words(t, table, offset), "value"), "toxic int, value double").toPandas()
-    return Model(table, offset, *logistic_fit(values["value"].to_numpy(), values["toxic"].to_numpy()))
+    values = rows.mapInArrow(lambda batches: _with_column(
+        batches, lambda t: text_features(t, table, offset).tolist(), "value"), "toxic int, value array<double>").toPandas()
+    return Model(table, offset, logistic_fit(np.array(values["value"].tolist()), values["toxic"].to_numpy()))
 
 
 def held_out(id_column: str = "doc_id"):
