@@ -142,12 +142,13 @@ class CaptureStore:
 
     Layout under ``folder``: ``staging/poll=N`` holds the stamped rows of poll N;
     ``marks/N`` holds the mark after poll N, written only once the rows are stored.
-    The current mark is the one of the highest complete poll."""
+    The current mark is the one of the highest complete poll, or ``start`` before the first."""
 
-    def __init__(self, spark: SparkSession, folder: str, table: str = "insured_transaction"):
+    def __init__(self, spark: SparkSession, folder: str, table: str = "insured_transaction", start: int | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.table = table
+        self.start = start
 
     def _polls(self) -> list[int]:
         names = layers.list_folders(self.spark, f"{self.folder}/marks")
@@ -160,7 +161,7 @@ class CaptureStore:
     def mark(self) -> int | None:
         polls = self._polls()
         if not polls:
-            return None
+            return self.start
         row = self.spark.read.parquet(f"{self.folder}/marks/{polls[-1]}").first()
         return row["mark"]
 

@@ -221,26 +221,27 @@ def quality_gate(
 ) -> DataFrame:
     """Run the daily load with the checks as its gate.
 
-    The checks run over the staging tables; the report is written to
-    ``{root}/quality/{run id}`` first. When any check fails, the load stops before the
-    first Gold write and ``QualityGateError`` is raised; otherwise Gold is published.
+    The checks run over the Bronze runs just written, which are what Gold is built from, so
+    rows that reach staging in between are neither judged nor published. The report is
+    written to ``{root}/quality/{run id}`` first. When any check fails, the load stops before
+    the first Gold write and ``QualityGateError`` is raised; otherwise Gold is published.
     Returns the report as written."""
     from civicflow.plans.warehouse import daily_load
-    from civicflow.sources.staging import read_staging
 
     run_ts = run_ts.replace(microsecond=0)
-    tables = {name: read_staging(spark, staging_folder, spec) for name, spec in STAGING_TABLES.items()}
     report_path = f"{root.rstrip('/')}/quality/{layers.run_id(run_ts)}"
-    gate_report(tables, max_null_rate, max_orphan_share, min_rows).write.mode("errorifexists").parquet(report_path)
-    report = spark.read.parquet(report_path)
-    failed = report.where(~F.col("passed")).limit(1).count()
 
-    def gate(_bronze):
-        if failed:
+    def gate(bronze: dict[str, DataFrame]) -> None:
+        tables = {
+            name: df.withColumn(KEY, F.col(KEY).cast("string")) if KEY in df.columns else df
+            for name, df in bronze.items()
+        }
+        gate_report(tables, max_null_rate, max_orphan_share, min_rows).write.mode("errorifexists").parquet(report_path)
+        if not spark.read.parquet(report_path).where(~F.col("passed")).isEmpty():
             raise QualityGateError(f"quality checks failed; report at {report_path}; no Gold table published")
 
     daily_load(spark, staging_folder, root, run_ts, gate=gate)
-    return report
+    return spark.read.parquet(report_path)
 
 
 # --- reference SQL (DuckDB) over the staging tables ---------------------------------------

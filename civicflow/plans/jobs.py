@@ -171,7 +171,10 @@ def incremental_capture(spark, folder, last_seen: int | None = None):
 
 
 def high_water_mark(spark, folder, old_mark: int | None = None):
-    return capture.high_water_mark(_t(spark, folder, "insured_transaction"), "insured_transaction", old_mark)
+    """Capture the rows above ``old_mark`` into a store; the mark it then holds, as one row."""
+    store = capture.CaptureStore(spark, fresh_folder(spark, "capture"), start=old_mark)
+    store.poll_live(_t(spark, folder, store.table))
+    return spark.createDataFrame([(store.table, store.mark())], "table_name string, mark int")
 
 
 def csv_snapshot_scan(spark, folder):
@@ -293,8 +296,10 @@ def check_references(spark, folder):
     )
 
 
-def quality_gate(spark, folder, run_ts=None):
-    return quality.quality_gate(spark, folder, fresh_folder(spark, "warehouse"), run_ts or _now())
+def quality_gate(spark, folder, run_ts=None, max_null_rate=1.0, max_orphan_share: float = 1.0, min_rows: int = 1):
+    return quality.quality_gate(
+        spark, folder, fresh_folder(spark, "warehouse"), run_ts or _now(), max_null_rate, max_orphan_share, min_rows
+    )
 
 
 def orphan_insurance_report(spark, folder):

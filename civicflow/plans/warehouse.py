@@ -140,12 +140,18 @@ def daily_load(
     Every staging table is checked first (empty table or all-NULL split column fails
     before anything is written). Each table is read once, typed and written to Bronze;
     Gold is built from the Bronze folders just written. ``gate``, if given, is called
-    with the Bronze frames before any Gold write and may raise to publish nothing.
+    with the Bronze frames before any Gold write and may raise to publish nothing; the
+    first check then follows it, on Bronze, so that the gate also reports empty tables.
     Returns one row per written output: layer, table_name, row_count.
     """
     run_ts = run_ts.replace(microsecond=0)
     sources = {name: read_staging(spark, staging_folder, spec) for name, spec in STAGING_TABLES.items()}
-    _each(lambda name: empty_source_guard(sources[name], name, STAGING_TABLES[name].split_column), sources)
+
+    def guard(tables: dict[str, DataFrame]) -> None:
+        _each(lambda name: empty_source_guard(tables[name], name, STAGING_TABLES[name].split_column), tables)
+
+    if gate is None:
+        guard(sources)
 
     def write_bronze(name: str) -> tuple[str, int]:
         spec = STAGING_TABLES[name]
@@ -157,6 +163,7 @@ def daily_load(
 
     if gate is not None:
         gate(bronze)
+        guard(bronze)
 
     def publish(table: str) -> tuple[str, int]:
         return layers.gold_publish(build_gold(table, bronze), root, GOLD_TABLES[table][0], table, run_ts)

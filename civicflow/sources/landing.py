@@ -13,7 +13,8 @@ Every line gets one verdict. Rules run in order and the first failure is the rea
 * ``not_null``: Social_Security_Number or Start_Date is NULL or empty;
 * ``type``: a non-NULL field does not convert (digits for the insurance number, ISO
   date, decimal, int); an empty unquoted End_Date means NULL;
-* ``range``: the value does not fit decimal(10,0), decimal(9,1) or int.
+* ``range``: the value does not fit decimal(10,0), decimal(9,1) or int; an amount with more
+  decimals than its type holds does not fit either, in lines and in bus messages alike.
 
 Accepted lines have reason NULL.
 """
@@ -64,6 +65,13 @@ def _date_ok(v: Column) -> Column:
     return v.rlike(ISO_DATE) & F.try_to_date(v, "yyyy-MM-dd").isNotNull()
 
 
+def exact_decimal(text: Column, to: str) -> Column:
+    """The text's number in the decimal type ``to``; NULL when it is too large or has more
+    decimals than the type holds, as no amount is rounded on its way into staging."""
+    scale = int(to.rstrip(")").split(",")[1])
+    return F.when(text.rlike(rf"^[^.]*(\.[0-9]{{0,{scale}}}0*)?$"), text.try_cast(to))
+
+
 def parse_period_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add to each line its five typed fields, ``reason`` and ``accepted``.
 
@@ -97,7 +105,7 @@ def parse_period_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
     range_bad = (
         ssn.try_cast("decimal(10,0)").isNull()
-        | (amount.isNotNull() & amount.try_cast("decimal(9,1)").isNull())
+        | (amount.isNotNull() & exact_decimal(amount, "decimal(9,1)").isNull())
         | (num.isNotNull() & num.try_cast("int").isNull())
     )
     reason = (
@@ -187,7 +195,7 @@ def _convert(text: Column, to: str) -> tuple[Column, Column]:
     if to == "int" or to.startswith("decimal") and to.endswith(",0)"):
         v = F.when(text.rlike(SIGNED_INT), text.try_cast(to))
         return v, text.isNull() | v.isNotNull()
-    v = F.when(text.rlike(DECIMAL_TEXT), text.try_cast(to))
+    v = F.when(text.rlike(DECIMAL_TEXT), exact_decimal(text, to))
     return v, text.isNull() | v.isNotNull()
 
 

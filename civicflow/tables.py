@@ -92,6 +92,38 @@ PERSONAL_INFO = TableSpec(
     strict_int=("Gender", "Social_Status_Code", "Birth_Country_Code", "Birth_Governorate_Code"),
     lenient_int=("Religion_Code",),
     not_null=("National_Number",),
+    text_limits=(
+        ("National_Number", 10),
+        ("First_Name", 30),
+        ("Second_Name", 20),
+        ("Third_Name", 20),
+        ("Family_Name", 20),
+        ("Gender", 1),
+        ("Religion_Code", 2),
+        ("Social_Status_Code", 2),
+        ("Nationality_Code", 3),
+        ("Birth_Country_Code", 10),
+        ("Birth_Governorate_Code", 2),
+        ("Birth_Liwa_Code", 2),
+        ("Birth_Kada_Code", 1),
+        ("Birth_City_Code", 10),
+        ("Father_National_Number", 10),
+        ("Mother_National_Number", 10),
+        ("Civil_Reg_Office_Code", 3),
+        ("Civil_Registration_Number", 7),
+        ("Family_Book_Pub_Office_Code", 3),
+        ("Family_Book_Number", 7),
+        ("Identity_Pub_Office_Code", 3),
+        ("Identity_Number", 8),
+        ("Passport_Pub_Office_Code", 3),
+        ("Passport_Number", 8),
+        ("Passport_File_Office_Code", 3),
+        ("Passport_File_Number", 20),
+        ("IS_Alive", 1),
+        ("FAM_STS", 2),
+        ("Mother_Name", 30),
+        ("Birth_Country", 10),
+    ),
 )
 
 SALARIES = TableSpec(
@@ -135,6 +167,18 @@ SALARIES = TableSpec(
         "National_Number",
         "Social_Security_Number",
     ),
+    text_limits=(
+        ("Source_Type_Name", 100),
+        ("Work_Type", 100),
+        ("DType", 100),
+        ("National_Number", 10),
+        ("Pension_Type", 200),
+        ("Pension_Active", 10),
+        ("Sector", 50),
+        ("Retired_From_Facility_Name", 750),
+        ("Agent_Name", 300),
+        ("Workplace_Name", 600),
+    ),
 )
 
 INSURED_INFO = TableSpec(
@@ -149,6 +193,7 @@ INSURED_INFO = TableSpec(
     split_column="Social_Security_Number",
     strict_long=("National_Number",),
     not_null=("Social_Security_Number",),
+    text_limits=(("National_Number", 10),),
 )
 
 INSURED_YEARLY_SALARY = TableSpec(

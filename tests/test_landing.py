@@ -76,8 +76,8 @@ def verdict(line):
         return "type", None
     amt = None
     if amount is not None:
-        amt = decimal.Decimal(amount).quantize(decimal.Decimal("0.1"), rounding=decimal.ROUND_HALF_UP)
-    if (len(ssn.lstrip("0")) > 10 or (amt is not None and abs(amt) >= decimal.Decimal("100000000"))
+        amt = decimal.Decimal(amount)
+    if (len(ssn.lstrip("0")) > 10 or (amt is not None and amt * 10 % 1 != 0) or (amt is not None and abs(amt) >= decimal.Decimal("100000000"))
             or (num is not None and not -2**31 <= int(num) < 2**31)):
         return "range", None
     return "accepted", (

@@ -66,3 +66,20 @@ def test_daily_load_refuses_an_empty_table(spark, sf001, scratch):
         jobs.daily_load(spark, folder, RUN)
     assert "insured_info" in str(err.value)
     assert shutil is not None
+
+
+def test_gate_judges_the_rows_that_get_published(spark, sf001, scratch, monkeypatch):
+    folder = os.path.join(scratch, "staging")
+    for name in STAGING_TABLES:
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    rows, report = spark.read.parquet(f"{sf001}/salaries.parquet").count(), quality.gate_report
+
+    def with_late_rows(tables, *limits):
+        late = spark.read.parquet(f"{sf001}/salaries.parquet").limit(9)
+        late.write.mode("append").parquet(f"{folder}/salaries.parquet")
+        return report(tables, *limits)
+
+    monkeypatch.setattr(quality, "gate_report", with_late_rows)
+    checks = quality.quality_gate(spark, folder, os.path.join(scratch, "warehouse"), RUN, min_rows=rows // 10)
+    observed = checks.where("check_name = 'row_count' AND table_name = 'salaries'").first().observed
+    assert observed == rows == spark.read.parquet(f"{folder}/salaries.parquet").count() - 9
