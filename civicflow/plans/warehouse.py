@@ -231,3 +231,38 @@ WHERE CAST(trim(National_Number) AS BIGINT) IN (SELECT CAST(trim(National_Number
 GOLD_YEARLY_SALARY_SQL = """
 SELECT * REPLACE (CAST(Social_Security_Number AS BIGINT) AS Social_Security_Number) FROM insured_yearly_salary
 """
+
+GOLD_TRANSACTION_SQL = """
+SELECT * REPLACE (CAST(Social_Security_Number AS BIGINT) AS Social_Security_Number) FROM insured_transaction
+"""
+
+BRONZE_SALARIES_SQL = """
+SELECT * REPLACE (CAST(trim(National_Number) AS BIGINT) AS National_Number) FROM salaries
+"""
+
+BRONZE_REGISTRY_SQL = """
+SELECT * REPLACE (
+    CAST(trim(National_Number) AS BIGINT) AS National_Number,
+    CAST(trim(Birth_Liwa_Code) AS BIGINT) AS Birth_Liwa_Code,
+    CAST(trim(Birth_Kada_Code) AS BIGINT) AS Birth_Kada_Code,
+    CAST(trim(Father_National_Number) AS BIGINT) AS Father_National_Number,
+    CAST(trim(Mother_National_Number) AS BIGINT) AS Mother_National_Number,
+    CAST(trim(Gender) AS INTEGER) AS Gender,
+    CAST(trim(Social_Status_Code) AS INTEGER) AS Social_Status_Code,
+    CAST(trim(Birth_Country_Code) AS INTEGER) AS Birth_Country_Code,
+    CAST(trim(Birth_Governorate_Code) AS INTEGER) AS Birth_Governorate_Code,
+    TRY_CAST(trim(Religion_Code) AS INTEGER) AS Religion_Code)
+FROM personal_info
+"""
+
+GOLD_REGISTRY_SQL = f"""
+SELECT * EXCLUDE (Birth_Country), CASE WHEN Passport_Number LIKE '0000%' THEN 1 ELSE 0 END AS IS_Diplomat
+FROM ({BRONZE_REGISTRY_SQL})
+"""
+
+TYPED_KEYS_SQL = """
+SELECT 'insured_yearly_salary' AS source, Social_Security_Number,
+       CAST(Social_Security_Number AS BIGINT) AS ssn_long FROM insured_yearly_salary
+UNION ALL
+SELECT 'insured_transaction', Social_Security_Number, CAST(Social_Security_Number AS BIGINT) FROM insured_transaction
+"""

@@ -366,3 +366,13 @@ class AppendOnlyTable:
         if not batches:
             return base
         return base.unionByName(self.spark.read.schema(base.schema).parquet(*batches))
+
+
+# --- reference SQL (DuckDB) over the landed tables -----------------------------------------
+
+ROUTED_MESSAGES_SQL = """
+SELECT substr(topic, 5) AS table_name, count(*) AS row_count FROM feed_messages
+WHERE topic IN ('ssc.insured_transaction', 'ssc.insured_yearly_salary')
+  AND CASE WHEN json_valid(msg_value) THEN json_type(msg_value) = 'OBJECT' ELSE false END
+GROUP BY 1
+"""

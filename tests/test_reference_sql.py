@@ -10,6 +10,7 @@ import pytest
 
 from civicflow.operators import analytics, capture, quality, registry
 from civicflow.plans import jobs, warehouse
+from civicflow.sources import landing
 from oracle import assert_same_rows
 
 CASES = [
@@ -40,6 +41,12 @@ CASES = [
     (jobs.incremental_capture, capture.FIRST_POLL_SQL),
     (jobs.high_water_mark, capture.CURSOR_MARK_SQL),
     (jobs.since_last_success, capture.RERUN_ROWS_SQL),
+    (jobs.gold_insured_transaction, warehouse.GOLD_TRANSACTION_SQL),
+    (jobs.gold_personal_info, warehouse.GOLD_REGISTRY_SQL),
+    (jobs.bronze_personal_info, warehouse.BRONZE_REGISTRY_SQL),
+    (jobs.bronze_salaries, warehouse.BRONZE_SALARIES_SQL),
+    (jobs.cast_decimal_key, warehouse.TYPED_KEYS_SQL),
+    (jobs.route_by_table, landing.ROUTED_MESSAGES_SQL),
 ]
 IDS = [job.__name__ for job, _ in CASES]
 
