@@ -49,3 +49,10 @@ def test_casts_stay_in_generated_code(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+def test_text_ending_in_a_newline_is_no_integer(spark):
+    from civicflow.functions.casts import lenient_int
+
+    rows = spark.createDataFrame([("7",), (" 7 ",), ("7\n",), ("\n7",)], "code string")
+    assert [r[0] for r in rows.select(lenient_int("code")).collect()] == [7, 7, None, None]
