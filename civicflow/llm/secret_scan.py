@@ -27,9 +27,12 @@ ASSIGNED = re.compile(
     re.IGNORECASE | re.ASCII)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-ENCODED = re.compile(
-    r"(?<![A-Za-z0-9+/_=-])(?:eyJ[A-Za-z0-9_-]+(?:\.[A-Za-z0-9_-]+){2}|[A-Za-z0-9+/_-]{24,}={0,2})")
-PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+#: base64url has no slash, so a token can follow one in a web address; the n of a backslash-n is no part of a run
+SIGNED = re.compile(r"(?:(?<=\\[nrt])|(?<![A-Za-z0-9_-]))eyJ[A-Za-z0-9_-]+(?:\.[A-Za-z0-9_-]+){2}")
+ENCODED = re.compile(r"(?:(?<=\\[nrt])|(?<![A-Za-z0-9+/_-])(?!(?<=\\)[nrt]))[A-Za-z0-9+/_-]{24,}={0,2}")
+#: line breaks in a key may be escaped, as in JSON files
+BREAK = re.compile(r"\\+[nrt]|\s+")
+PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*KEY)-----((?:[A-Za-z0-9+/=\s]++|\\++[nrt])++)-----END \1-----")
 
 #: kinds in the order in which spans with the same start are listed
 BASE_KINDS = ("assign", "access", "hex")
@@ -100,15 +103,18 @@ def decoded(text: str) -> bytes | None:
         return None
 
 
+def is_signed_token(text: str) -> bool:
+    """Whether the part before the first dot is a header that names its algorithm."""
+    head = decoded(text.split(".")[0])
+    try:
+        header = json.loads(head) if head else None
+    except (ValueError, RecursionError):
+        return False
+    return isinstance(header, dict) and isinstance(header.get("alg"), str)
+
+
 def confirmed_kind(text: str) -> str | None:
     """What a run of encoded characters turns out to be, or None."""
-    if text.count(".") == 2:
-        head = decoded(text.split(".")[0])
-        try:
-            header = json.loads(head) if head else None
-        except (ValueError, RecursionError):
-            return None
-        return "signed_token" if isinstance(header, dict) and isinstance(header.get("alg"), str) else None
     readings = [decoded(text)]
     if re.fullmatch(r"(?:[0-9a-fA-F]{2})+", text):
         readings.append(bytes.fromhex(text))
@@ -129,11 +135,14 @@ def secrets_in(text: str) -> list[tuple[str, int, int]]:
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     if "-----BEGIN " in text:
         for m in PEM.finditer(text):
-            data = decoded("".join(m[2].split()))
+            data = decoded(BREAK.sub("", m[2]))
             if data and (is_der_key(data) or is_ssh_key(data)):
                 spans.append(("pem_key", *m.span()))
+    tokens = [m.span() for m in SIGNED.finditer(text) if is_signed_token(m[0])] if "eyJ" in text else []
+    spans += [("signed_token", *span) for span in tokens]
     for m in ENCODED.finditer(text):
-        if kind := confirmed_kind(m[0]):
+        kind = confirmed_kind(m[0])
+        if kind and not any(start <= m.start() < end for start, end in tokens):
             spans.append((kind, *m.span()))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
