@@ -29,6 +29,9 @@ TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:
 ATTRIBUTE = re.compile(r"""(class|id|role|data-main)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 #: elements whose content is not text of the page
 HIDDEN = frozenset("script style title noscript template textarea select svg iframe object".split())
+#: those of them whose content has no tags: only their own end tag ends them
+RAW = frozenset("script style title noscript textarea iframe".split())
+SCRIPT_MARK = re.compile(r"<!--(?!-?>)|-->|<(/?)script(?=[\s/>])", re.IGNORECASE)
 BLOCKS = frozenset("""address article aside blockquote body button caption dd details dialog div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 #: a start tag ends open elements of these kinds that stand between it and its container
@@ -56,6 +59,25 @@ def element_features(name: str, attributes: str) -> tuple[tuple[str, ...], str]:
     return (f"<{name}>", *sorted({w.removesuffix("s") for w in words})), values.get("data-main", "")
 
 
+def raw_end(page: str, name: str, at: int) -> int:
+    """Where the page goes on after an element of RAW whose content starts at ``at``.
+
+    As in browsers, a script inside a comment of a script has an end tag of its own."""
+    end, comment, inner = None, False, False
+    if name != "script":
+        end = re.compile(rf"</{name}(?=[\s/>])", re.IGNORECASE).search(page, at)
+    else:
+        for mark in SCRIPT_MARK.finditer(page, at):
+            if mark[1] is None:
+                comment, inner = mark[0] != "-->", inner and mark[0] != "-->"
+            elif mark[1] and not inner:
+                end = mark
+                break
+            else:
+                inner = comment and not mark[1]
+    return page.find(">", end.end()) + 1 or len(page) if end else len(page)
+
+
 def page_nodes(page: str) -> list[Node]:
     """Block elements and runs of text in page order, each after its parent. Tags that are not closed
     or not opened are mended as browsers do; a page cut short just ends."""
@@ -71,12 +93,14 @@ def page_nodes(page: str) -> list[Node]:
             run.parts.append(piece)
             run.linked += len(piece) if link else 0
 
-    for tag in TOKEN.finditer(page):
+    while tag := TOKEN.search(page, at):
         if not hidden:
             add_text(page[at:tag.start()])
         at = tag.end()
         name = (tag[2] or "").lower()
-        if hidden or not name:
+        if name in RAW and hidden != "svg" and not tag[1] and not tag[3].endswith("/"):
+            at = raw_end(page, name, at)
+        elif hidden or not name:
             hidden = "" if tag[1] and name == hidden else hidden
         elif name in HIDDEN:
             hidden = "" if tag[1] or tag[3].endswith("/") else name
