@@ -6,6 +6,9 @@ like length form blocks, and a block knows each word's greatest weight in it. Th
 a passage bounds the score of every item in the block; it comes from one running sum over the text,
 and only blocks whose bound reaches the threshold are scored. What is found is then verified by the
 word 5-grams of the item's question and answer.
+
+An item of a few words, such as a bare "Yes.", stands in many texts that have not seen the benchmark.
+It counts only where it stands alone: see ShortItems.
 """
 
 from __future__ import annotations
@@ -20,12 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from civicflow.llm.common import sliced
-from civicflow.llm.words import ALPHANUMERIC, Words, hashed_words
+from civicflow.llm.words import ALPHANUMERIC, BASE, Words, hashed_words, mixed, utf8
 from civicflow.session import read_table
 
 LEAST_SCORE = 0.7
 LEAST_OVERLAP = 0.8
 GRAM = 5
+#: an item of fewer words is short, unless its question has GRAM words
+LEAST_WORDS = 8
 BLOCK_ITEMS = 12
 #: item text that one pass over the documents searches for
 PASS_BYTES = 4 << 20
@@ -56,6 +61,49 @@ class Item:
     length: int
 
 
+def run_hashes(hashes: np.ndarray, firsts: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the runs of ``size`` words that begin at ``firsts``."""
+    run = hashes[firsts]
+    for step in range(1, size):
+        run = mixed(run * np.uint64(BASE) + hashes[firsts + step])
+    return run
+
+
+class ShortItems:
+    """Items that say too little to be found within other text.
+
+    An item of fewer than GRAM words counts only where it is the whole text. One of GRAM words or
+    more may also be a whole line or two lines that follow each other, question and answer."""
+
+    def __init__(self, items: list[Item]):
+        self.held: dict[int, dict[int, list[Item]]] = {}
+        for item in items:
+            words = np.concatenate([item.question, item.answer])
+            key = int(run_hashes(words, np.zeros(1, np.int64), words.size)[0])
+            self.held.setdefault(words.size, {}).setdefault(key, []).append(item)
+
+    @staticmethod
+    def is_short(question: np.ndarray, answer: np.ndarray) -> bool:
+        return question.size < GRAM and 0 < question.size + answer.size < LEAST_WORDS
+
+    def search(self, texts: pa.Array, text: Words) -> Iterator[tuple[int, int, Item]]:
+        """Row, first word and item of all places where an item stands alone."""
+        if not self.held:
+            return
+        breaks = np.flatnonzero(utf8(texts)[0] == ord("\n"))
+        lines = np.unique(np.concatenate([text.bounds, np.searchsorted(text.starts, breaks)]))
+        owner = np.searchsorted(text.bounds, lines, "right") - 1
+        pairs = np.flatnonzero(owner[:-2] == owner[1:-1])
+        whole = np.stack([text.bounds[:-1], text.bounds[1:]])
+        either = np.concatenate([whole, np.stack([lines[:-1], lines[1:]]), np.stack([lines[pairs], lines[pairs + 2]])], axis=1)
+        for size, held in self.held.items():
+            first, last = whole if size < GRAM else either
+            first = np.unique(first[last - first == size])
+            for at, key in zip(first.tolist(), run_hashes(text.hashes, first, size).tolist()):
+                for item in held.get(key, ()):
+                    yield int(np.searchsorted(text.bounds, at, "right")) - 1, at, item
+
+
 @dataclass
 class Block:
     """Items of like length: ``weights[w, i]`` is the part that word w has in item i's own score."""
@@ -77,7 +125,9 @@ class Index:
             np.concatenate([np.zeros(0, np.uint64), *map(np.unique, whole)]), return_counts=True)
         rarity = np.log(1 + (len(items) - frequency + 0.5) / (frequency + 0.5))
         usual = max(1, sum(w.size for w in whole)) / max(1, len(whole))
-        order = sorted((i for i, w in enumerate(whole) if w.size), key=lambda i: whole[i].size)
+        short = {i for i, pair in enumerate(zip(*words)) if ShortItems.is_short(*pair)}
+        self.short = ShortItems([Item(items[i][0], words[0][i], words[1][i], whole[i].size) for i in sorted(short)])
+        order = sorted((i for i, w in enumerate(whole) if w.size and i not in short), key=lambda i: whole[i].size)
         self.blocks, start = [], 0
         while start < len(order):
             longest = max(8, 1.5 * whole[order[start]].size)
@@ -94,9 +144,13 @@ class Index:
     def search(self, texts: pa.Array, least_score: float, least_overlap: float) -> list[list[dict]]:
         """For each text its verified items, each once, with the best passage."""
         found: list[dict[int, dict]] = [{} for _ in range(len(texts))]
-        if not self.blocks:
+        if not self.words.size:
             return [[] for _ in found]
         text = hashed_words(texts, ALPHANUMERIC)
+        for row, at, item in self.short.search(texts, text):
+            found[row].setdefault(item.item_id, {
+                "item_id": item.item_id, "first_word": at - int(text.bounds[row]), "score": 1.0,
+                "question_overlap": 1.0, "answer_overlap": 1.0})
         known = np.minimum(np.searchsorted(self.words, text.hashes), self.words.size - 1)
         known[self.words[known] != text.hashes] = self.words.size
         # where each word stood before: within half a passage only its first place counts for the bound
@@ -152,6 +206,7 @@ def with_leaks(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCO
     that the text holds, each with its first word's place, score and overlaps.
 
     Letters count without case, marks not at all. Null and empty texts and items match nothing.
+    Items of a few words count only where they stand alone, as ShortItems says.
     Items are searched for in passes of bounded size, so a large benchmark costs more passes over
     the texts, not more memory. A row keeps its other columns, and repeated rows stay.
     """
