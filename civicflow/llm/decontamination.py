@@ -1,11 +1,11 @@
 """Benchmark items that leaked into training texts, found by BM25 search from the text's side.
 
 The items are indexed; every passage of every text is a query. An item's score is the part of its
-BM25 weight whose words the passage has, so one threshold suits short and long items. Items of
-like length form blocks, and a block knows each word's greatest weight in it. The sum of these over
-a passage bounds the score of every item in the block; it comes from one running sum over the text,
-and only blocks whose bound reaches the threshold are scored. What is found is then verified by the
-word 5-grams of the item's question and answer.
+BM25 weight whose words the passage has, so one threshold suits short and long items. The index lists
+for each word the items that it leads: an item's leading words are its rarest ones, and what the other
+words weigh cannot reach the threshold alone. So a passage visits only items of which it has leading
+words, and scores only those whose bound, the leading words it has and all other words, reaches the
+threshold. What is found is then verified by the word 5-grams of the item's question and answer.
 
 An item of a few words, such as a bare "Yes.", stands in many texts that have not seen the benchmark.
 It counts only where it stands alone: see ShortItems.
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from civicflow.llm.common import sliced
+from civicflow.llm.common import sliced, stored
 from civicflow.llm.words import ALPHANUMERIC, BASE, Words, hashed_words, mixed, utf8
 from civicflow.session import read_table
 
@@ -31,7 +31,8 @@ LEAST_OVERLAP = 0.8
 GRAM = 5
 #: an item of fewer words is short, unless its question has GRAM words
 LEAST_WORDS = 8
-BLOCK_ITEMS = 12
+#: list entries that are looked at together
+VISITS = 1 << 20
 #: item text that one pass over the documents searches for
 PASS_BYTES = 4 << 20
 K1, B = 1.2, 0.75
@@ -58,7 +59,6 @@ class Item:
     item_id: int
     question: np.ndarray
     answer: np.ndarray
-    length: int
 
 
 def run_hashes(hashes: np.ndarray, firsts: np.ndarray, size: int) -> np.ndarray:
@@ -105,43 +105,104 @@ class ShortItems:
 
 
 @dataclass
-class Block:
-    """Items of like length: ``weights[w, i]`` is the part that word w has in item i's own score."""
+class Scored:
+    """An item with its distinct words, as places in the index's vocabulary, and their parts in its score."""
 
-    items: list[Item]
+    item: Item
+    words: np.ndarray
     weights: np.ndarray
-    bound: np.ndarray
-    length: int
+
+
+class Block:
+    """Items of like length, the longest with ``length`` words, and the lists of their leading words."""
+
+    def __init__(self, items: list[Scored], length: int, rarity: np.ndarray, least_score: float):
+        self.items, self.length = items, length
+        words, owners, weights, self.rest = [], [], [], np.zeros(len(items))
+        for i, scored in enumerate(items):
+            order = np.argsort(-rarity[scored.words], kind="stable")
+            own = scored.weights[order]
+            leading = np.cumsum(own) - own < 1 - least_score / 2
+            words.append(scored.words[order][leading])
+            weights.append(own[leading])
+            owners.append(np.full(words[-1].size, i))
+            self.rest[i] = own[~leading].sum()
+        word = np.concatenate(words)
+        order = np.argsort(word, kind="stable")
+        self.words, first = np.unique(word[order], return_index=True)
+        self.first = np.append(first, word.size)
+        self.owners, self.weights = np.concatenate(owners)[order].astype(np.int32), np.concatenate(weights)[order]
+
+    def candidates(self, text: Words, places: np.ndarray, known: np.ndarray, least_score: float) -> Iterator[tuple[int, int, int, int]]:
+        """Row, first word, end and item of all passages whose bound reaches the threshold. ``known``
+        has the vocabulary's number for the words at ``places``.
+
+        Passages are twice as long as the longest item and overlap by half, so each item is whole in one."""
+        at = np.minimum(np.searchsorted(self.words, known), self.words.size - 1)
+        hit = self.words[at] == known
+        at, places = at[hit], places[hit]
+        halves = np.maximum(1, -(-np.diff(text.bounds) // self.length))
+        base = np.append(0, np.cumsum(halves))
+        row = np.searchsorted(text.bounds, places, "right") - 1
+        half = (places - text.bounds[row]) // self.length
+        after, before = (half < halves[row] - 1) | (half == 0), half > 0
+        passage = np.concatenate([(base[row] + half)[after], (base[row] + half - 1)[before]])
+        passage, at = np.divmod(np.unique(passage * self.words.size + np.concatenate([at[after], at[before]])), self.words.size)
+        counts = self.first[at + 1] - self.first[at]
+        visits, start = np.cumsum(counts), 0
+        while start < passage.size:
+            end = max(start + 1, int(np.searchsorted(visits, visits[start] + VISITS)))
+            end = int(np.searchsorted(passage, passage[end - 1], "right"))
+            count = counts[start:end]
+            entry = np.arange(count.sum()) + np.repeat(self.first[at[start:end]] - np.cumsum(count) + count, count)
+            pairs, which = np.unique(np.repeat(passage[start:end], count) * len(self.items) + self.owners[entry], return_inverse=True)
+            bound = np.bincount(which, self.weights[entry]) + self.rest[pairs % len(self.items)]
+            for pair in pairs[bound >= least_score - 1e-9].tolist():
+                place, item = divmod(pair, len(self.items))
+                row = int(np.searchsorted(base, place, "right")) - 1
+                first = int(text.bounds[row] + (place - base[row]) * self.length)
+                yield row, first, min(first + 2 * self.length, int(text.bounds[row + 1])), item
+            start = end
+
+
+@dataclass
+class Statistics:
+    """How many items of the whole benchmark have each of ``words``, which rise; the number of all
+    items and their usual number of words."""
+
+    words: np.ndarray
+    frequency: np.ndarray
+    items: int
+    usual: float
 
 
 class Index:
-    """Inverted index of benchmark items, in blocks; the last row of each table is for other words."""
+    """Inverted index of benchmark items; its size grows with the items' text."""
 
-    def __init__(self, items: list[tuple[int, str, str]]):
+    def __init__(self, items: list[tuple[int, str, str]], known: Statistics, least_score: float):
         sides = [hashed_words(pa.array([i[side] or "" for i in items], pa.string()), ALPHANUMERIC) for side in (1, 2)]
-        words = [[s.hashes[a:b] for a, b in zip(s.bounds, s.bounds[1:])] for s in sides]
-        whole = [np.concatenate(pair) for pair in zip(*words)]
-        self.words, frequency = np.unique(
-            np.concatenate([np.zeros(0, np.uint64), *map(np.unique, whole)]), return_counts=True)
-        rarity = np.log(1 + (len(items) - frequency + 0.5) / (frequency + 0.5))
-        usual = max(1, sum(w.size for w in whole)) / max(1, len(whole))
-        short = {i for i, pair in enumerate(zip(*words)) if ShortItems.is_short(*pair)}
-        self.short = ShortItems([Item(items[i][0], words[0][i], words[1][i], whole[i].size) for i in sorted(short)])
-        order = sorted((i for i, w in enumerate(whole) if w.size and i not in short), key=lambda i: whole[i].size)
-        self.blocks, start = [], 0
-        while start < len(order):
-            longest = max(8, 1.5 * whole[order[start]].size)
-            part = [i for i in order[start:start + BLOCK_ITEMS] if whole[i].size <= longest]
-            start += len(part)
-            weights = np.zeros((self.words.size + 1, len(part)), np.float32)
-            for column, i in enumerate(part):
-                terms, times = np.unique(np.searchsorted(self.words, whole[i]), return_counts=True)
-                own = rarity[terms] * times * (K1 + 1) / (times + K1 * (1 - B + B * whole[i].size / usual))
-                weights[terms, column] = own / own.sum()
-            held = [Item(items[i][0], words[0][i], words[1][i], whole[i].size) for i in part]
-            self.blocks.append(Block(held, weights, weights.max(axis=1).astype(np.float64), held[-1].length))
-
-    def search(self, texts: pa.Array, least_score: float, least_overlap: float) -> list[list[dict]]:
+        # copies, so that an item holds no more than its own words
+        words = [[s.hashes[a:b].copy() for a, b in zip(s.bounds, s.bounds[1:])] for s in sides]
+        held = [Item(number, *pair) for (number, _, _), pair in zip(items, zip(*words)) if pair[0].size + pair[1].size]
+        self.short = ShortItems([i for i in held if ShortItems.is_short(i.question, i.answer)])
+        self.words, self.least_score = known.words, least_score
+        rarity = np.log(1 + (known.items - known.frequency + 0.5) / (known.frequency + 0.5))
+        rest = sorted((i for i in held if not ShortItems.is_short(i.question, i.answer)), key=lambda i: i.question.size + i.answer.size)
+        self.blocks, part, longest = [], [], 0
+        for item in rest:
+            whole = np.concatenate([item.question, item.answer])
+            if whole.size > longest:
+                if part:
+                    self.blocks.append(Block(part, length, rarity, least_score))
+                part, longest = [], 1.5 * whole.size
+            terms, times = np.unique(np.searchsorted(self.words, whole), return_counts=True)
+            own = rarity[terms] * times * (K1 + 1) / (times + K1 * (1 - B + B * whole.size / known.usual))
+            part.append(Scored(item, terms, own / own.sum()))
+            length = whole.size
+        if part:
+            self.blocks.append(Block(part, length, rarity, least_score))
+
+    def search(self, texts: pa.Array, least_overlap: float) -> list[list[dict]]:
         """For each text its verified items, each once, with the best passage."""
         found: list[dict[int, dict]] = [{} for _ in range(len(texts))]
         if not self.words.size:
@@ -151,44 +212,64 @@ class Index:
             found[row].setdefault(item.item_id, {
                 "item_id": item.item_id, "first_word": at - int(text.bounds[row]), "score": 1.0,
                 "question_overlap": 1.0, "answer_overlap": 1.0})
-        known = np.minimum(np.searchsorted(self.words, text.hashes), self.words.size - 1)
-        known[self.words[known] != text.hashes] = self.words.size
-        # where each word stood before: within half a passage only its first place counts for the bound
-        previous, order = np.full(known.size, -1), np.argsort(known, kind="stable")
-        again = np.flatnonzero(np.diff(known[order]) == 0)
-        previous[order[again + 1]] = order[again]
-        owner = np.repeat(np.arange(len(texts)), np.diff(text.bounds))
+        number = np.minimum(np.searchsorted(self.words, text.hashes), self.words.size - 1)
+        places = np.flatnonzero(self.words[number] == text.hashes)
         for block in self.blocks:
-            # passages twice as long as the longest item, half overlapping: each holds any item whole
-            counts = np.maximum(1, -(-np.diff(text.bounds) // block.length) - 1)
-            row = np.repeat(np.arange(counts.size), counts)
-            first = text.bounds[:-1][row] + (np.arange(row.size) - np.repeat(np.cumsum(counts) - counts, counts)) * block.length
-            last = np.minimum(first + 2 * block.length, text.bounds[1:][row])
-            half = text.bounds[:-1][owner] + (np.arange(owner.size) - text.bounds[:-1][owner]) // block.length * block.length
-            sums = np.append(0, np.cumsum(np.where(previous < half, block.bound[known], 0)))
-            for p in np.flatnonzero(sums[last] - sums[first] >= least_score):
-                a, b = first[p], last[p]
-                scores = block.weights[np.unique(known[a:b])].sum(axis=0)
-                for i in np.flatnonzero(scores >= least_score):
-                    item = block.items[i]
-                    hits = [overlap(side, text.hashes[a:b]) for side in (item.question, item.answer)]
-                    if np.concatenate(hits).mean() >= least_overlap:
-                        best = found[row[p]].get(item.item_id)
-                        if best is None or scores[i] > best["score"]:
-                            found[row[p]][item.item_id] = {
-                                "item_id": item.item_id, "first_word": int(a - text.bounds[row[p]]), "score": float(scores[i]),
-                                "question_overlap": float(hits[0].mean()) if hits[0].size else 1.0,
-                                "answer_overlap": float(hits[1].mean()) if hits[1].size else 1.0}
+            for row, a, b, i in block.candidates(text, places, number[places], self.least_score):
+                scored = block.items[i]
+                item, passage = scored.item, text.hashes[a:b]
+                score = float(scored.weights[np.isin(self.words[scored.words], passage)].sum())
+                best = found[row].get(item.item_id)
+                if score < self.least_score or best and score <= best["score"]:
+                    continue
+                hits = [overlap(side, passage) for side in (item.question, item.answer)]
+                if np.concatenate(hits).mean() >= least_overlap:
+                    found[row][item.item_id] = {
+                        "item_id": item.item_id, "first_word": int(a - text.bounds[row]), "score": score,
+                        "question_overlap": float(hits[0].mean()) if hits[0].size else 1.0,
+                        "answer_overlap": float(hits[1].mean()) if hits[1].size else 1.0}
         return [sorted(f.values(), key=lambda leak: leak["item_id"]) for f in found]
 
 
-def _searched(index, least_score: float, least_overlap: float):
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct word of each item, and how often it has it."""
+    for batch in sliced(batches):
+        sides = [hashed_words(batch.column(side), ALPHANUMERIC) for side in (1, 2)]
+        found = [np.unique(np.concatenate([s.hashes[s.bounds[row]:s.bounds[row + 1]] for s in sides]), return_counts=True)
+                 for row in range(batch.num_rows)]
+        owner = np.repeat(np.arange(len(found)), [words.size for words, _ in found])
+        words, times = (np.concatenate(part) for part in zip(*found))
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(words.view(np.int64)), pa.array(times, pa.int64())],
+                                         names=["item_id", "word", "times"])
+
+
+def indexes(items: DataFrame, least_score: float = LEAST_SCORE) -> Iterator[Index]:
+    """Indexes of bounded size that hold all ``items`` (item_id, question, answer) between them.
+
+    How rare a word is and how long an item usually is are counted over all of them."""
+    items = stored(items.where("item_id is not null").dropDuplicates(["item_id"]).select(
+        F.col("item_id").cast("long"), F.col("question").cast("string"), F.col("answer").cast("string")), "benchmark-items")
+    words = stored(items.mapInArrow(_item_words, "item_id long, word long, times long"), "benchmark-words")
+    size, count = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "question", "answer"))), F.count("*")).first()
+    total = words.agg(F.sum("times")).first()[0] or 0
+    passes = 1 + (size or 0) // PASS_BYTES
+    own = F.pmod(F.xxhash64("item_id"), F.lit(passes))
+    frequency = words.groupBy("word").agg(F.count("*").alias("items"), F.collect_set(own).alias("passes"))
+    for number in range(passes):
+        part = frequency.where(F.array_contains("passes", F.lit(number).cast("long"))).select("word", "items").toArrow()
+        hashes = part["word"].to_numpy().view(np.uint64)
+        order = np.argsort(hashes)
+        known = Statistics(hashes[order], part["items"].to_numpy()[order], count, max(1, total) / max(1, count))
+        yield Index([tuple(row) for row in items.where(own == number).orderBy("item_id").collect()], known, least_score)
+
+
+def _searched(index, least_overlap: float):
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("first_word", pa.int64()), ("score", pa.float64()),
                                ("question_overlap", pa.float64()), ("answer_overlap", pa.float64())]))
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, 4 << 20):
-            leaks = index.value.search(batch.column(0), least_score, least_overlap)
+            leaks = index.value.search(batch.column(0), least_overlap)
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(leaks, kind)], names=[*batch.schema.names[1:], "leaks"])
     return searched
 
@@ -208,20 +289,18 @@ def with_leaks(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCO
     Letters count without case, marks not at all. Null and empty texts and items match nothing.
     Items of a few words count only where they stand alone, as ShortItems says.
     Items are searched for in passes of bounded size, so a large benchmark costs more passes over
-    the texts, not more memory. A row keeps its other columns, and repeated rows stay.
+    the texts, each of which writes them anew, but not more memory. A row keeps its other columns, and repeated rows stay.
     """
     spark, names = docs.sparkSession, docs.columns
-    items = items.where("item_id is not null").dropDuplicates(["item_id"])
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "question", "answer")))).first()[0] or 0
-    passes = 1 + size // PASS_BYTES
     leaks = docs.withColumn("leaks", F.array().cast(ArrayType(LEAK)))
-    for number in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number).orderBy("item_id")
-        index = spark.sparkContext.broadcast(Index([tuple(r) for r in part.select("item_id", "question", "answer").collect()]))
+    for number, index in enumerate(indexes(items, least_score)):
+        if number:  # passes that run at once would hold their indexes at once
+            leaks = stored(leaks, "searched-texts")
+        index = spark.sparkContext.broadcast(index)
         before = leaks.withColumnRenamed("leaks", "_before")
         schema = before.withColumn("leaks", F.array().cast(ArrayType(LEAK))).schema
         searched = before.select(F.col("text").alias("_searched_text"), "*").mapInArrow(
-            _searched(index, least_score, least_overlap), schema)
+            _searched(index, least_overlap), schema)
         leaks = searched.select(*names, F.concat("_before", "leaks").alias("leaks"))
     return leaks
 
