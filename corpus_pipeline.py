@@ -36,12 +36,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id, which names the group.
-
-    Documents without words or without an id are in no group and stay."""
-    groups = similar_documents(docs, size=SHINGLE_WORDS, percent=PERCENT)
-    goes = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(goes, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near duplicates the row with the smallest id; a null id comes last.
+
+    Rows are judged one by one, by their texts: repeated rows and rows without an id are copies like
+    any other, and a row stays if only another one with its id is a copy. Texts without words are in
+    no group; of them only rows that repeat both id and text go."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = similar_documents(rows, "_row", size=SHINGLE_WORDS, percent=PERCENT).withColumnRenamed("doc_id", "_row")
+    own = rows.select("_row", F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key"))
+    wordless = F.col("n_shingles") == 0
+    placed = stored(groups.join(own, "_row").select(
+        "_row", "id", F.when(~wordless, F.col("component_id")).alias("group"),
+        F.when(wordless, F.struct("id", "text_key")).alias("repeat")), "near-duplicate-groups")
+    stays = placed.groupBy("group", "repeat").agg(F.min(F.struct(F.col("id").isNull(), "id", "_row"))["_row"].alias("_row"))
+    goes = placed.select("_row").join(stays, "_row", "left_anti")
+    return rows.join(goes, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
