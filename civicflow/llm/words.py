@@ -104,11 +104,11 @@ class Words:
         return gram
 
 
-def hashed_words(texts: pa.Array, letters: np.ndarray) -> Words:
+def hashed_words(texts: pa.Array, letters: np.ndarray, lower: bool = True) -> Words:
     """The words of each text: the longest runs of the bytes in ``letters``, after A-Z have been
-    lower-cased. No word spans two texts."""
+    lower-cased unless ``lower`` is false. No word spans two texts."""
     data, offsets = utf8(texts)
-    data = LOWER[data]
+    data = LOWER[data] if lower else data
     inside = np.zeros(data.size + 2, bool)
     inside[1:-1] = letters[data]
     begins, stops = inside[1:] & ~inside[:-1], ~inside[1:] & inside[:-1]
