@@ -183,9 +183,12 @@ def candidate_groups(sketches: DataFrame) -> DataFrame:
     """short_key, group: the sets that share a band key with another set."""
     bands = sketches.select(F.explode("bands").alias("band"), "short_key")
     shared = bands.groupBy("band").agg(F.min("short_key").alias("first"), F.max("short_key").alias("last"))
-    met = bands.join(shared.where("first < last").drop("last"), "band").where("short_key != first")
-    return connected_components(met.select(F.col("short_key").alias("a"), F.col("first").alias("b")).distinct()).select(
-        F.col("node").alias("short_key"), F.col("label").alias("group"))
+    met = stored(bands.join(shared.where("first < last"), "band").groupBy("short_key").agg(
+        F.array_sort(F.collect_set("first")).alias("firsts")), "sketch-bands")
+    # one edge for each set; what joins the first sets of its keys is the same for most of a group
+    edges = met.select(F.col("short_key").alias("a"), F.col("firsts")[0].alias("b")).unionByName(
+        met.select(F.col("firsts")[0].alias("a"), F.explode("firsts").alias("b")).distinct())
+    return connected_components(edges).select(F.col("node").alias("short_key"), F.col("label").alias("group"))
 
 
 def _loads(sets: DataFrame, size: str, name: str) -> DataFrame:
