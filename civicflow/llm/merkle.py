@@ -55,7 +55,8 @@ def numbered(rows: DataFrame, *order: str) -> DataFrame:
 
     Rows are dealt by ranges; a range needs only the count of the rows before it, so no tree is
     ever sorted in one task. Rows that are equal in the order are split too."""
-    ranged = stored(rows.withColumn("copy", F.monotonically_increasing_id()).repartitionByRange(
+    rows = stored(rows.withColumn("copy", F.monotonically_increasing_id()), "manifest-rows")  # ranges take two passes
+    ranged = stored(rows.repartitionByRange(
         "tree", *order, "copy").withColumn("range", F.spark_partition_id()), "manifest-ranges")
     counts = ranged.groupBy("range", "tree").agg(F.count("*").alias("held"))
     tree = Window.partitionBy("tree")
