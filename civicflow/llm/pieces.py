@@ -28,6 +28,8 @@ from civicflow.session import read_table
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 NEVER = 1 << 30
+#: texts of about so many bytes are encoded at once; this needs some hundred bytes of memory each
+SLICE_BYTES = 2 << 20
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -271,7 +273,7 @@ class Encoder:
 def _encoded(vocabulary):
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary.value)
-        for batch in sliced(batches, 6 << 20):
+        for batch in sliced(batches, SLICE_BYTES):
             ids, bounds = encoder.encode(batch.column(1))
             same = [a == (b or "").encode() for a, b in zip(encoder.decode(ids, bounds), batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays(
