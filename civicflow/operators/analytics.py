@@ -21,11 +21,14 @@ from pyspark.sql import functions as F
 
 from civicflow.functions.casts import diplomat_flag, strict_int, strict_long
 from civicflow.operators.components import stored
+from civicflow.operators.ranking import with_positions
 from civicflow.operators.registry import latest_per_key, registry_keys
 
 KEY = "National_Number"
 SSN = "Social_Security_Number"
 
+GAP_COLUMNS = ("first_year", "last_year", "years")
+
 # An open period (NULL End_Date) runs to the last representable day.
 OPEN_END = dt.date(9999, 12, 31)
 
@@ -327,6 +330,60 @@ def age_band_by_country(registry: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
+def payroll_concentration(salaries: DataFrame, percent: int = 1) -> DataFrame:
+    """Per month the share of all salary that the top ``percent`` of employers paid, rounded up to
+    whole employers.
+
+    Rows are summed up per month and employer before anything is ranked. Rows without an employer count
+    in the month's totals only."""
+    month = F.trunc("Last_Subscription_Date", "month").alias("month")
+    payroll = salaries.where(F.col("Last_Subscription_Date").isNotNull()).groupBy(
+        month, F.col("Workplace_National_Number").alias("employer")
+    ).agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("Salary"), F.lit(0)).cast("decimal(20,3)").alias("paid"))
+    known = payroll.where(F.col("employer").isNotNull()).withColumn("_less", -F.col("paid"))
+    placed = with_positions(known, ["month"], ["_less", "employer"])
+    top = F.col("position") < F.ceil(F.col("size") * percent / 100)
+    unknown = payroll.where(F.col("employer").isNull()).withColumns({"position": F.lit(None), "size": F.lit(None)})
+    sums = placed.drop("_less").unionByName(unknown).groupBy("month").agg(
+        F.count("employer").alias("employers"),
+        F.count_if(top).alias("top_employers"),
+        F.sum("rows").alias("records"),
+        F.coalesce(F.sum(F.when(top, F.col("rows"))), F.lit(0)).alias("top_records"),
+        F.sum("paid").cast("decimal(20,3)").alias("total_salary"),
+        F.coalesce(F.sum(F.when(top, F.col("paid"))), F.lit(0)).cast("decimal(20,3)").alias("top_salary"),
+    )
+    share = F.when(F.col("total_salary") != 0, F.col("top_salary").cast("double") / F.col("total_salary").cast("double"))
+    return sums.withColumn("top_share", share)
+
+
+def insured_without_salary(insured_info: DataFrame, yearly: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Runs of years in which an insured person of the bridge has neither a yearly salary nor a day in a
+    salary period, between the first and the last year of all yearly salaries.
+
+    Covered years are kept as intervals, at most one for each year that one starts in. With an empty
+    interval on either side of the whole range, every gap lies between two neighbours."""
+    first, last = yearly.agg(F.min("Salary_Year").cast("int").alias("a"), F.max("Salary_Year").cast("int").alias("b")).first()
+    if first is None:
+        return insured_info.select(F.col(SSN).cast("bigint").alias(SSN), *[F.lit(0).alias(c) for c in GAP_COLUMNS]).limit(0)
+    years = yearly.select(SSN, F.col("Salary_Year").cast("int").alias("start")).withColumn("end", F.col("start"))
+    valid = F.col("End_Date").isNull() | (F.col("End_Date") >= F.col("Start_Date"))
+    periods = transactions.where(valid).select(
+        SSN, F.greatest(F.year("Start_Date"), F.lit(first)).alias("start"),
+        F.least(F.coalesce(F.year("End_Date"), F.lit(last)), F.lit(last)).alias("end")).where("start <= end")
+    covered = years.unionByName(periods).withColumn("_insured", F.lit(False))
+    edges = F.explode(F.array(F.lit(first - 1), F.lit(last + 1)))
+    people = insured_info.select(SSN).distinct().select(SSN, edges.alias("start")).withColumn("end", F.col("start"))
+    spans = covered.unionByName(people.withColumn("_insured", F.lit(True))).groupBy(SSN, "start").agg(
+        F.max("end").alias("end"), F.max("_insured").alias("_insured"))
+    person = Window.partitionBy(SSN)
+    reached = F.max("end").over(person.orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
+    gaps = spans.select(SSN, F.max("_insured").over(person).alias("_insured"),
+                        (reached + 1).alias("first_year"), (F.col("start") - 1).alias("last_year"))
+    return gaps.where("_insured and first_year <= last_year").select(
+        F.col(SSN).cast("bigint").alias(SSN), "first_year", "last_year",
+        (F.col("last_year") - F.col("first_year") + 1).alias("years"))
+
+
 def approx_distinct_insured_by_workplace(salaries: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Per employer: exact records and a HyperLogLog estimate of distinct insured people.
 
@@ -528,3 +585,34 @@ SELECT CAST(trim(Birth_Country_Code) AS INTEGER) AS Birth_Country_Code,
        count(*) AS citizens, sum(CASE WHEN starts_with(Passport_Number, '0000') THEN 1 ELSE 0 END) AS diplomats
 FROM c GROUP BY 1, 2
 """
+
+PAYROLL_CONCENTRATION_SQL = """
+WITH r AS (SELECT CAST(date_trunc('month', Last_Subscription_Date) AS DATE) AS month, * FROM salaries
+           WHERE Last_Subscription_Date IS NOT NULL),
+e AS (SELECT month, Workplace_National_Number AS employer, count(*) AS n, coalesce(sum(Salary), 0) AS paid FROM r
+      WHERE Workplace_National_Number IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT month, count(*) AS top_employers, sum(n) AS top_records, sum(paid) AS top_salary,
+             any_value(employers) AS employers
+      FROM (SELECT *, row_number() OVER (PARTITION BY month ORDER BY paid DESC, employer) AS place,
+                   count(*) OVER (PARTITION BY month) AS employers FROM e)
+      WHERE place <= ceil(employers / 100.0) GROUP BY 1),
+a AS (SELECT month, count(*) AS records, coalesce(sum(Salary), 0) AS total_salary FROM r GROUP BY 1)
+SELECT month, coalesce(employers, 0) AS employers, coalesce(top_employers, 0) AS top_employers, records,
+       CAST(coalesce(top_records, 0) AS BIGINT) AS top_records, CAST(total_salary AS DECIMAL(20,3)) AS total_salary,
+       CAST(coalesce(top_salary, 0) AS DECIMAL(20,3)) AS top_salary,
+       CASE WHEN total_salary <> 0 THEN coalesce(top_salary, 0) / total_salary END AS top_share
+FROM a LEFT JOIN t USING (month)
+"""
+
+INSURED_WITHOUT_SALARY_SQL = """
+WITH years AS (SELECT unnest(range(CAST(min(Salary_Year) AS INTEGER), CAST(max(Salary_Year) AS INTEGER) + 1)) AS y
+               FROM insured_yearly_salary),
+paid AS (SELECT Social_Security_Number AS s, CAST(Salary_Year AS INTEGER) AS y FROM insured_yearly_salary
+         UNION SELECT Social_Security_Number, y FROM insured_transaction JOIN years
+         ON year(Start_Date) <= y AND (End_Date IS NULL OR year(End_Date) >= y AND End_Date >= Start_Date)),
+open AS (SELECT s, y, y - row_number() OVER (PARTITION BY s ORDER BY y) AS run
+         FROM (SELECT DISTINCT Social_Security_Number AS s FROM insured_info) CROSS JOIN years ANTI JOIN paid USING (s, y))
+SELECT CAST(s AS BIGINT) AS Social_Security_Number, CAST(min(y) AS INTEGER) AS first_year,
+       CAST(max(y) AS INTEGER) AS last_year, CAST(count(*) AS INTEGER) AS years
+FROM open GROUP BY s, run
+"""

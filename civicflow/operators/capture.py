@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicflow.operators import layers
@@ -113,8 +113,6 @@ def cursor_gap_audit(transactions: DataFrame) -> DataFrame:
         "_day", F.to_date("Load_Date")
     )
     per_day = per_stamp.groupBy("_day").agg(F.max("_m").alias("_dm"))
-    from pyspark.sql import Window
-
     days_before = per_day.withColumn(
         "_carry",
         F.max("_dm").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)),
@@ -132,6 +130,65 @@ def cursor_gap_audit(transactions: DataFrame) -> DataFrame:
     )
 
 
+#: numbers are ordered within blocks of so many; an int has 2^15 such blocks
+NUMBER_BLOCK = 1 << 16
+
+
+def late_capture_latency(transactions: DataFrame, table_name: str = "insured_transaction") -> DataFrame:
+    """Per day of Load_Date: records, those captured late, and their average and greatest delay in seconds.
+
+    A row is due when the first row with a greater number has been stamped, and late if its own stamp
+    comes after that. The earliest stamp behind a number is a running minimum from the end. It is computed
+    in two levels, inside blocks of numbers and over the blocks' minima, so no task orders all rows."""
+    rows = transactions.where(F.col(CURSOR).isNotNull() & F.col("Load_Date").isNotNull())
+    counted = rows.groupBy(CURSOR, "Load_Date").agg(F.count(F.lit(1)).alias("_rows"))
+    per_number = counted.groupBy(CURSOR).agg(F.min("Load_Date").alias("_first")).withColumn(
+        "_block", F.floor(F.col(CURSOR) / NUMBER_BLOCK))
+    per_block = per_number.groupBy("_block").agg(F.min("_first").alias("_first"))
+    ahead = Window.unboundedPreceding, -1
+    later_blocks = per_block.select("_block", F.min("_first").over(
+        Window.orderBy(F.desc("_block")).rowsBetween(*ahead)).alias("_carry"))
+    inside = Window.partitionBy("_block").orderBy(F.desc(CURSOR)).rowsBetween(*ahead)
+    due = per_number.withColumn("_in", F.min("_first").over(inside)).join(later_blocks, "_block").select(
+        CURSOR, F.least("_in", "_carry").alias("_due"))
+    delay = F.when(F.col("_due") < F.col("Load_Date"), F.timestamp_diff("MICROSECOND", "_due", "Load_Date") / 1e6)
+    timed = counted.join(due, CURSOR).withColumn("_delay", delay)
+    late = F.sum(F.when(F.col("_delay").isNotNull(), F.col("_rows")))
+    return timed.groupBy(F.to_date("Load_Date").alias("day")).agg(
+        F.sum("_rows").alias("records"), F.coalesce(late, F.lit(0)).alias("late_records"),
+        (F.sum(F.col("_delay") * F.col("_rows")) / late).alias("avg_delay"), F.max("_delay").alias("max_delay"),
+    ).select(F.lit(table_name).alias("table_name"), "*")
+
+
+def reconcile_with_backup(transactions: DataFrame, snapshot_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(differences, lost rows) between staging and the newest backup of the period table.
+
+    Two sides agree on a number when they hold the same distinct periods for it. Otherwise it gets one row:
+    'lost' (the backup alone has it), 'not_in_backup' (staging alone, stamped before the backup was taken) or
+    'differs', with the rows on each side. Both sides are summed up per period and then per number; rows
+    without a number are left out. Lost rows come in the source's columns, as the backup has them."""
+    backup = snapshot_rows(snapshot_lines).where(F.col(CURSOR).isNotNull())
+    newest = snapshot_lines.agg(F.max("snapshot_name").alias("name")).first()["name"]
+    taken = F.try_to_timestamp(F.lit("_".join((newest or "").split("_")[-2:])), F.lit("yyyyMMdd_HHmmss")).cast("timestamp_ntz")
+    staged = transactions.where(F.col(CURSOR).isNotNull())
+    both = staged.select(*SOURCE_COLUMNS, F.lit(1).alias("_staged"), (F.col("Load_Date") < taken).alias("_before")).unionByName(
+        backup.select(*SOURCE_COLUMNS, F.lit(0).alias("_staged"), F.lit(None).cast("boolean").alias("_before")))
+    periods = both.groupBy(*SOURCE_COLUMNS).agg(
+        F.sum("_staged").alias("_s"), F.sum(1 - F.col("_staged")).alias("_b"), F.max("_before").alias("_before"))
+    numbers = periods.groupBy(CURSOR).agg(
+        F.sum("_s").alias("staging_rows"), F.sum("_b").alias("backup_rows"), F.max("_before").alias("_before"),
+        F.min((F.col("_s") > 0) & (F.col("_b") > 0)).alias("_agree"))
+    status = (
+        F.when(F.col("staging_rows") == 0, F.lit("lost"))
+        .when(F.col("backup_rows") > 0, F.lit("differs"))
+        .when(F.col("_before"), F.lit("not_in_backup"))
+    )
+    differences = numbers.where(~F.col("_agree")).select(CURSOR, status.alias("status"), "staging_rows", "backup_rows").where(
+        F.col("status").isNotNull())
+    numbers_staged = staged.select(CURSOR).distinct()
+    return differences, backup.join(numbers_staged, CURSOR, "left_anti").select(*SOURCE_COLUMNS)
+
+
 # --- capture store: staging appends with a persisted mark -----------------------------
 
 MARK_SCHEMA = "poll bigint, table_name string, mark int, origin string"
@@ -274,3 +331,14 @@ SELECT 'insured_transaction' AS table_name, CAST(max(message_num) AS INTEGER) AS
 RERUN_ROWS_SQL = """
 SELECT * FROM salaries WHERE Load_Date > TIMESTAMP '2026-02-01 00:00:00'
 """
+
+CAPTURE_LATENCY_SQL = """
+WITH r AS (SELECT * FROM insured_transaction WHERE message_num IS NOT NULL AND Load_Date IS NOT NULL),
+n AS (SELECT message_num, min(Load_Date) AS m FROM r GROUP BY 1),
+d AS (SELECT message_num, min(m) OVER (ORDER BY message_num DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS due
+      FROM n),
+l AS (SELECT r.Load_Date, CASE WHEN due < r.Load_Date THEN epoch(r.Load_Date) - epoch(due) END AS delay FROM r JOIN d USING (message_num))
+SELECT 'insured_transaction' AS table_name, CAST(Load_Date AS DATE) AS day, count(*) AS records, count(delay) AS late_records,
+       avg(delay) AS avg_delay, max(delay) AS max_delay
+FROM l GROUP BY 2
+"""

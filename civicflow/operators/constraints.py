@@ -7,13 +7,16 @@ table order, is its reason:
 * ``not_null``: a required column is NULL;
 * ``length``: a text is longer than its column holds;
 * ``value``: a number, date or stamp does not convert or does not fit its type.
+
+``audit`` looks at staging tables as they are: it counts every violation, several in one row included.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from civicflow.functions.casts import integer_text
 from civicflow.sources.landing import DECIMAL_TEXT, exact_decimal
 from civicflow.tables import TableSpec
 
@@ -53,3 +56,38 @@ def fit_to_table(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame
         problem["column"].alias("rejected_column"), problem["reason"].alias("reason"),
     )
     return fits, rejected
+
+
+AUDIT = "table_name string, column_name string, rule string, checked bigint, violations bigint, longest int"
+
+
+def audit_rules(spec: TableSpec) -> list[tuple[str, str, Column]]:
+    """(column, rule, what violates it) for every rule of a staging table; ``cast`` stands for the
+    strict casts of the load, which would fail."""
+    rules = [(name, "not_null", F.col(name).isNull()) for name in spec.not_null]
+    rules += [(name, "length", F.char_length(name) > limit) for name, limit in spec.text_limits]
+    for kind, names in (("bigint", spec.strict_long), ("int", spec.strict_int)):
+        rules += [(name, "cast", F.col(name).isNotNull() & integer_text(name, kind).isNull()) for name in names]
+    return rules
+
+
+def audit(rows: DataFrame, spec: TableSpec, quarantine: str) -> DataFrame:
+    """One row per rule of the table: how many rows or values it was held against, how many break it, and
+    the greatest length for ``length``.
+
+    Violating rows are written to the folder ``quarantine``, once for each rule that they break, with
+    table_name, column_name and rule. One scan does both."""
+    rules, seen = audit_rules(spec), Observation()
+    counts = [F.count(F.lit(1)).alias("rows")]
+    for i, (name, rule, broken) in enumerate(rules):
+        counts += [F.count(name).alias(f"values_{i}"), F.count_if(broken).alias(f"broken_{i}")]
+        counts += [F.max(F.char_length(name)).alias(f"longest_{i}")] if rule == "length" else []
+    found = F.array_compact(F.array(*[
+        F.when(broken, F.struct(F.lit(name).alias("column_name"), F.lit(rule).alias("rule"))) for name, rule, broken in rules]))
+    broken_rows = rows.observe(seen, *counts).withColumn("_found", found).where(F.size("_found") > 0)
+    broken_rows.select(F.lit(spec.name).alias("table_name"), F.inline("_found"), *rows.columns).write.mode(
+        "errorifexists").parquet(quarantine)
+    got = seen.get
+    return rows.sparkSession.createDataFrame([
+        (spec.name, name, rule, got["rows" if rule == "not_null" else f"values_{i}"], got[f"broken_{i}"], got.get(f"longest_{i}"))
+        for i, (name, rule, _) in enumerate(rules)], AUDIT)

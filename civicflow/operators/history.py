@@ -12,12 +12,15 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civicflow.operators import layers
+from civicflow.operators.registry import CURRENT_ORDER, KEY
+from civicflow.tables import PERSONAL_INFO
 
 RUN_ID_PATTERN = r"(\d{8}_\d{6})"
 
@@ -91,6 +94,41 @@ def write_partitioned(df: DataFrame, path: str, column: str) -> DataFrame:
     return written.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def registry_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Each citizen of the later of two typed registry runs: inserted, changed or unchanged, and how many
+    of their rows the earlier run lacks, repeats included.
+
+    A citizen's state in a run is their newest row. A new stamp alone is no change."""
+    both = earlier.withColumn("_later", F.lit(0)).unionByName(later.withColumn("_later", F.lit(1)))
+    rows = both.groupBy(*later.columns).agg(
+        F.sum("_later").alias("_now"), F.sum(1 - F.col("_later")).alias("_then"))
+    newest, content = F.struct(*CURRENT_ORDER), F.struct(*[c for c in CURRENT_ORDER if c != "Load_Date"])
+    state = F.struct(newest.alias("newest"), content.alias("content"))
+    states = rows.groupBy(KEY).agg(
+        F.max(F.when(F.col("_now") > 0, state)).alias("_state"),
+        F.max(F.when(F.col("_then") > 0, state)).alias("_was"),
+        F.sum(F.greatest(F.col("_now") - F.col("_then"), F.lit(0))).alias("delivered_rows"))
+    change = (
+        F.when(F.col("_was").isNull(), F.lit("inserted"))
+        .when(F.col("_was.content").eqNullSafe(F.col("_state.content")), F.lit("unchanged"))
+        .otherwise(F.lit("changed"))
+    )
+    return states.where(F.col("_state").isNotNull()).select(KEY, change.alias("change"), "delivered_rows")
+
+
+def registry_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The changes of each Bronze run of the registry against the run before, by the day of the run."""
+    runs = bronze_runs(spark, root, PERSONAL_INFO.entity, PERSONAL_INFO.name)
+    parts = [
+        registry_changes(spark.read.parquet(earlier), spark.read.parquet(later)).select(
+            F.to_date(F.lit(later.rsplit("_", 2)[-2]), "yyyyMMdd").alias("run_day"), KEY, "change", "delivered_rows")
+        for earlier, later in zip(runs, runs[1:])
+    ]
+    if not parts:
+        return spark.createDataFrame([], f"run_day date, {KEY} bigint, change string, delivered_rows bigint")
+    return reduce(DataFrame.unionByName, parts)
+
+
 def gold_versions(spark: SparkSession, root: str, entity: str, table: str) -> DataFrame:
     """One row per day with a visible Gold version: day and the rows readers see for it.
 

@@ -10,14 +10,15 @@ calling the operator functions directly.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.functions.casts import diplomat_flag, lenient_int, strict_int, strict_long
-from civicflow.operators import analytics, capture, history, layers, lineage, matching, quality, registry
-from civicflow.plans import warehouse
+from civicflow.operators import analytics, capture, constraints, history, layers, lineage, matching, quality, registry
+from civicflow.plans import incremental_load, warehouse
 from civicflow.session import fresh_folder, read_table
 from civicflow.sources import landing, staging
 from civicflow.tables import PERSONAL_INFO, STAGING_TABLES
@@ -27,6 +28,8 @@ DOCUMENT_EXPIRY_AS_OF = dt.date(2026, 3, 31)
 AGE_BAND_AS_OF = dt.date(2026, 1, 1)
 # The last successful run a rerun starts after.
 LAST_SUCCESS = dt.datetime(2026, 2, 1, 0, 0, 0)
+# The monthly runs of the incremental load.
+LOAD_RUNS = (dt.datetime(2026, 2, 1), dt.datetime(2026, 3, 1), dt.datetime(2026, 4, 1))
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -86,6 +89,15 @@ def age_band_by_country(spark, folder, as_of: dt.date = AGE_BAND_AS_OF):
     return analytics.age_band_by_country(_t(spark, folder, "personal_info"), as_of)
 
 
+def payroll_concentration(spark, folder):
+    return analytics.payroll_concentration(_t(spark, folder, "salaries"))
+
+
+def insured_without_salary(spark, folder):
+    return analytics.insured_without_salary(
+        _t(spark, folder, "insured_info"), _t(spark, folder, "insured_yearly_salary"), _t(spark, folder, "insured_transaction"))
+
+
 def approx_distinct_insured_by_workplace(spark, folder):
     return analytics.approx_distinct_insured_by_workplace(_t(spark, folder, "salaries"))
 
@@ -106,6 +118,11 @@ def daily_load(spark, folder, run_ts: dt.datetime | None = None):
     return warehouse.daily_load(spark, folder, fresh_folder(spark, "warehouse"), run_ts or _now())
 
 
+def incremental_gold_load(spark, folder, runs: tuple[dt.datetime, ...] = LOAD_RUNS):
+    """Incremental runs one after another in a fresh warehouse; what each did to each Gold table."""
+    return incremental_load.incremental_gold_load(spark, _staging(spark, folder), fresh_folder(spark, "warehouse"), list(runs))
+
+
 def _bronze(spark, folder, table, run_ts=None):
     spec = STAGING_TABLES[table]
     df = warehouse.type_bronze(spec, _t(spark, folder, table))
@@ -216,6 +233,19 @@ def since_last_success(spark, folder, last_success: dt.datetime = LAST_SUCCESS):
     return capture.since_last_success(_t(spark, folder, "salaries"), last_success)
 
 
+def late_capture_latency(spark, folder):
+    return capture.late_capture_latency(_t(spark, folder, "insured_transaction"))
+
+
+def capture_reconciliation(spark, folder):
+    """Numbers on which staging and the newest backup differ; periods that staging lost land as an inbound
+    batch."""
+    differences, lost = capture.reconcile_with_backup(
+        _t(spark, folder, "insured_transaction"), _t(spark, folder, "snapshot_lines"))
+    capture.land_batch(spark, lost, fresh_folder(spark, "landing"), "insured_transaction_lost")
+    return differences
+
+
 def stamp_load_date(spark, folder, clock: dt.datetime | None = None):
     return capture.stamp_load_date(_t(spark, folder, "insured_transaction"), clock)
 
@@ -323,6 +353,18 @@ def enforce_constraints(spark, folder):
     return landing.enforce_constraints(lines)
 
 
+def staging_constraint_audit(spark, folder):
+    """Every rule of every staging table with its violations; violating rows go to a quarantine folder."""
+    quarantine = fresh_folder(spark, "quarantine")
+    return reduce(DataFrame.unionByName, [
+        constraints.audit(_t(spark, folder, name), spec, f"{quarantine}/{name}") for name, spec in STAGING_TABLES.items()])
+
+
+def scan_range_skew(spark, folder, ranges: int = 15):
+    return reduce(DataFrame.unionByName, [
+        staging.range_skew(_t(spark, folder, name), name, spec.split_column, ranges) for name, spec in STAGING_TABLES.items()])
+
+
 def column_bounds(spark, folder):
     parts = []
     for name, spec in STAGING_TABLES.items():

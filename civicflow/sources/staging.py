@@ -4,17 +4,15 @@ The staging tables arrive here as Parquet folders (the landing copy of the stagi
 database). ``column_bounds`` computes the minimum and maximum of a table's split column
 with one global aggregate (partial per task, final over one row per task), and
 ``empty_source_guard`` refuses a table whose split column has no non-NULL value, which
-also refuses an empty table. ``range_scan`` re-reads a table as equal-width ranges of
-its split column, half-open with open ends, so every row (NULL split values included)
-lands in exactly one range.
+also refuses an empty table. ``range_scan`` deals the rows of one scan into equal-width ranges
+of its split column; NULLs belong to the first range, so every row lies in exactly one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicflow.session import read_table
@@ -57,56 +55,41 @@ def empty_source_guard(df: DataFrame, table: str, column: str) -> tuple[object,
     return low, high
 
 
-def _as_number(v):
-    if isinstance(v, dt.datetime):
-        return v.timestamp()
-    if isinstance(v, dt.date):
-        return v.toordinal()
-    return float(v)
-
-
-def _from_number(v: float, like):
-    if isinstance(like, dt.datetime):
-        return dt.datetime.fromtimestamp(v)
-    if isinstance(like, dt.date):
-        return dt.date.fromordinal(int(v))
-    return v
-
-
-def split_predicates(column: str, low, high, num_partitions: int) -> list[Column]:
-    """Equal-width half-open ranges over [low, high]; the first also takes NULLs and values
-    below ``low``, the last values from its start upward. Every row matches exactly one."""
-    lo, hi = _as_number(low), _as_number(high)
-    width = hi - lo
-    if isinstance(low, dt.date) and not isinstance(low, dt.datetime):
-        n = max(1, min(num_partitions, int(width) or 1))
-        stride = width / n
-        cuts = sorted({_from_number(lo + int(stride * i), low) for i in range(1, n)})
-    else:
-        n = max(1, min(num_partitions, int(width) or 1))
-        stride = width / n
-        cuts = sorted({int(lo + stride * i) for i in range(1, n)})
-    c = F.col(column)
-    if not cuts:
-        return [F.lit(True)]
-    preds = [c.isNull() | (c < F.lit(cuts[0]))]
-    for a, b in zip(cuts, cuts[1:]):
-        preds.append((c >= F.lit(a)) & (c < F.lit(b)))
-    preds.append(c >= F.lit(cuts[-1]))
-    return preds
-
-
 def range_scan(
     spark: SparkSession, folder: str, spec: TableSpec | str, num_partitions: int = 15
 ) -> DataFrame:
-    """Read a staging table as ``num_partitions`` ranges of its split column.
+    """Read a staging table dealt into ``num_partitions`` ranges of its split column.
 
-    The bounds come from one aggregate; each range is a filtered scan whose predicate is
-    pushed to the Parquet reader (row-group statistics skip what a range cannot hold).
-    The union of the ranges holds exactly the rows of a plain scan.
+    The files are read once. Rows of one range come together, in more than one partition where
+    adaptive execution finds a range too large for one. They are exactly the rows of a plain scan.
     """
     spec = STAGING_TABLES[spec] if isinstance(spec, str) else spec
     base = read_staging(spark, folder, spec)
     low, high = empty_source_guard(base, spec.name, spec.split_column)
-    parts = [base.where(p) for p in split_predicates(spec.split_column, low, high, num_partitions)]
-    return reduce(DataFrame.unionByName, parts)
+    ranged = base.withColumn("_range", range_number(spec.split_column, low, high, num_partitions))
+    return ranged.hint("rebalance", "_range").drop("_range")
+
+
+def range_number(column: str, low, high, count: int = 15) -> Column:
+    """The range 1 to ``count``, all equally wide, that a value between ``low`` and ``high`` lies in,
+    computed in whole numbers; a date counts as its day. NULL lies in the first range."""
+    if isinstance(low, dt.date):
+        value, low, high = f"unix_date(`{column}`)", low.toordinal(), high.toordinal()
+        above = f"({value} - {low - dt.date(1970, 1, 1).toordinal()})"
+    else:
+        above, low, high = f"(cast(`{column}` as bigint) - {int(low)})", int(low), int(high)
+    if low == high:
+        return F.lit(1)
+    number = F.expr(f"cast(least({count}, 1 + cast({count} as bigint) * {above} div {high - low}) as int)")
+    return F.when(F.col(column).isNull(), 1).otherwise(number)
+
+
+def range_skew(df: DataFrame, table: str, column: str, count: int = 15) -> DataFrame:
+    """How many rows, and which share of them, each of the ``count`` ranges of the split column holds;
+    empty ranges included. Fails for a table without any value in it."""
+    low, high = empty_source_guard(df, table, column)
+    held = df.groupBy(range_number(column, low, high, count).alias("range_no")).agg(F.count(F.lit(1)).alias("n"))
+    ranges = df.sparkSession.range(1, count + 1).select(F.col("id").cast("int").alias("range_no"))
+    rows = ranges.join(held, "range_no", "left").withColumn("row_count", F.coalesce("n", F.lit(0)))
+    total = F.sum("row_count").over(Window.partitionBy(F.lit(table)))
+    return rows.select(F.lit(table).alias("table_name"), "range_no", "row_count", (F.col("row_count") / total).alias("share"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from civicflow.operators import analytics, capture, quality, registry
-from civicflow.plans import jobs, warehouse
+from civicflow.plans import incremental_load, jobs, warehouse
 from civicflow.sources import landing
 from oracle import assert_same_rows
 
@@ -47,6 +47,10 @@ CASES = [
     (jobs.bronze_salaries, warehouse.BRONZE_SALARIES_SQL),
     (jobs.cast_decimal_key, warehouse.TYPED_KEYS_SQL),
     (jobs.route_by_table, landing.ROUTED_MESSAGES_SQL),
+    (jobs.incremental_gold_load, incremental_load.INCREMENTAL_LOAD_SQL),
+    (jobs.payroll_concentration, analytics.PAYROLL_CONCENTRATION_SQL),
+    (jobs.insured_without_salary, analytics.INSURED_WITHOUT_SALARY_SQL),
+    (jobs.late_capture_latency, capture.CAPTURE_LATENCY_SQL),
 ]
 IDS = [job.__name__ for job, _ in CASES]
 

@@ -7,7 +7,6 @@ import datetime as dt
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from civicflow.plans import jobs
 from civicflow.sources import staging
@@ -35,18 +34,29 @@ def test_bounds_skip_nulls(spark):
 
 @settings(max_examples=40, deadline=None, suppress_health_check=list(HealthCheck))
 @given(
-    st.lists(st.one_of(st.none(), st.integers(-50, 5000)), min_size=1, max_size=60),
-    st.integers(1, 20),
+    st.lists(st.one_of(st.none(), st.integers(-50, 9_999_999_999)), min_size=1, max_size=60),
+    st.integers(1, 20), st.booleans(),
 )
-def test_split_predicates_cover_every_row_exactly_once(spark, values, n):
+def test_range_numbers_are_exact(spark, values, count, as_dates):
+    if as_dates:
+        values = [v if v is None else v % 5000 for v in values]
     present = [v for v in values if v is not None]
     if not present:
         return
-    preds = staging.split_predicates("x", min(present), max(present), n)
-    assert 1 <= len(preds) <= n
-    df = spark.createDataFrame([(v,) for v in values], "x bigint")
-    hits = df.select(*[F.coalesce(p, F.lit(False)).cast("int").alias(f"p{i}") for i, p in enumerate(preds)]).collect()
-    assert all(sum(r) == 1 for r in hits)
+    low, high = min(present), max(present)
+    day = lambda v: dt.date(1960, 1, 1) + dt.timedelta(days=v) if as_dates else v
+    df = spark.createDataFrame([(v, v if v is None else day(v)) for v in values], f"v bigint, x {'date' if as_dates else 'bigint'}")
+    for r in df.withColumn("n", staging.range_number("x", day(low), day(high), count)).collect():
+        expected = 1 if r.v is None or low == high else min(count, 1 + count * (r.v - low) // (high - low))
+        assert r.n == expected
+
+
+def test_range_skew_counts_every_row_and_names_an_empty_table(spark):
+    df = spark.createDataFrame([(v,) for v in [None, 1, 1, 2, 16, 16, 9]], "x bigint")
+    got = {r.range_no: r.row_count for r in staging.range_skew(df, "t", "x").collect()}
+    assert got == {n: {1: 3, 2: 1, 9: 1, 15: 2}.get(n, 0) for n in range(1, 16)}
+    with pytest.raises(EmptySourceError):
+        staging.range_skew(df.where("x is null"), "t", "x")
 
 
 def test_range_scan_equals_plain_scan(spark, odd):
