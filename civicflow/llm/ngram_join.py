@@ -16,7 +16,8 @@ other document. The join works in four steps:
    Each of them then has met every member it can link to, so no link between components is lost.
 
 Large groups are dealt to many tasks: a task holds a bounded piece of the members and a bounded
-block of pivots, and identical sets are joined once.
+block of pivots, and identical sets are joined once. Small regions of a group share a block, so a
+member that is near several of them is sent there once.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 PIVOTS = 8
 PIECE_SHINGLES = 400_000
-BLOCK_SHINGLES = 100_000
+BLOCK_SHINGLES = 1_000_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -243,17 +244,20 @@ def linked_sets(members: DataFrame, percent: int) -> DataFrame:
         "set_key", F.col("n.pivot").alias("region"), F.col("n.distance").alias("distance")), "join-regions")
     if regions.isEmpty():
         return links
-    shapes = regions.join(members.select("set_key", F.size("shingles").alias("size")), "set_key").groupBy("region").agg(
-        F.min("distance").alias("low"), F.max("distance").alias("high"),
-        (1 + F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    sized = regions.join(members.select("set_key", "group", F.size("shingles").alias("size")), "set_key")
+    load = F.col("load") / BLOCK_SHINGLES
+    shapes = sized.groupBy("group", "region").agg(
+        F.min("distance").alias("low"), F.max("distance").alias("high"), F.sum("size").alias("load")).select(
+        "region", "low", "high", (1 + load).cast("int").alias("parts"),
+        F.pmod(F.hash("region"), (1 + F.sum(load).over(Window.partitionBy("group"))).cast("int")).alias("block"))
     reach = 1 - percent / 100 + 1e-9
     inside = distances.join(shapes, distances.pivot == shapes.region).where(
         F.col("distance").between(F.col("low") - reach, F.col("high") + reach))
-    block = F.pmod(F.hash("set_key"), "blocks")
-    visitors = members.join(inside.select("set_key", "region", F.explode(
-        F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")), "set_key")
-    hosts = members.join(regions.join(shapes, "region").select("set_key", "region", block.alias("block")), "set_key")
-    again = _met(visitors, hosts.withColumn("piece", each_piece), ["region", "block", "piece"], percent, only_links=True)
+    each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    visitors = members.join(inside.select("set_key", "block", each_part).distinct(), "set_key")
+    hosts = members.join(regions.join(shapes, "region").select(
+        "set_key", "block", F.pmod(F.hash("set_key"), "parts").alias("part")), "set_key").withColumn("piece", each_piece)
+    again = _met(visitors, hosts, ["group", "block", "part", "piece"], percent, only_links=True)
     return links.unionByName(_links(again))
 
 
