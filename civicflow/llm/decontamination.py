@@ -56,7 +56,10 @@ def overlap(side: np.ndarray, passage: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Item:
-    item_id: int
+    """``number`` tells apart items that share an id, or have none."""
+
+    number: int
+    item_id: int | None
     question: np.ndarray
     answer: np.ndarray
 
@@ -183,7 +186,7 @@ class Index:
         sides = [hashed_words(pa.array([i[side] or "" for i in items], pa.string()), ALPHANUMERIC) for side in (1, 2)]
         # copies, so that an item holds no more than its own words
         words = [[s.hashes[a:b].copy() for a, b in zip(s.bounds, s.bounds[1:])] for s in sides]
-        held = [Item(number, *pair) for (number, _, _), pair in zip(items, zip(*words)) if pair[0].size + pair[1].size]
+        held = [Item(n, item[0], *pair) for n, (item, pair) in enumerate(zip(items, zip(*words))) if pair[0].size + pair[1].size]
         self.short = ShortItems([i for i in held if ShortItems.is_short(i.question, i.answer)])
         self.words, self.least_score = known.words, least_score
         rarity = np.log(1 + (known.items - known.frequency + 0.5) / (known.frequency + 0.5))
@@ -209,7 +212,7 @@ class Index:
             return [[] for _ in found]
         text = hashed_words(texts, ALPHANUMERIC)
         for row, at, item in self.short.search(texts, text):
-            found[row].setdefault(item.item_id, {
+            found[row].setdefault(item.number, {
                 "item_id": item.item_id, "first_word": at - int(text.bounds[row]), "score": 1.0,
                 "question_overlap": 1.0, "answer_overlap": 1.0})
         number = np.minimum(np.searchsorted(self.words, text.hashes), self.words.size - 1)
@@ -219,16 +222,16 @@ class Index:
                 scored = block.items[i]
                 item, passage = scored.item, text.hashes[a:b]
                 score = float(scored.weights[np.isin(self.words[scored.words], passage)].sum())
-                best = found[row].get(item.item_id)
+                best = found[row].get(item.number)
                 if score < self.least_score or best and score <= best["score"]:
                     continue
                 hits = [overlap(side, passage) for side in (item.question, item.answer)]
                 if np.concatenate(hits).mean() >= least_overlap:
-                    found[row][item.item_id] = {
+                    found[row][item.number] = {
                         "item_id": item.item_id, "first_word": int(a - text.bounds[row]), "score": score,
                         "question_overlap": float(hits[0].mean()) if hits[0].size else 1.0,
                         "answer_overlap": float(hits[1].mean()) if hits[1].size else 1.0}
-        return [sorted(f.values(), key=lambda leak: leak["item_id"]) for f in found]
+        return [[leak for _, leak in sorted(f.items())] for f in found]
 
 
 def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,20 +250,20 @@ def indexes(items: DataFrame, least_score: float = LEAST_SCORE) -> Iterator[Inde
     """Indexes of bounded size that hold all ``items`` (item_id, question, answer) between them.
 
     How rare a word is and how long an item usually is are counted over all of them."""
-    items = stored(items.where("item_id is not null").dropDuplicates(["item_id"]).select(
-        F.col("item_id").cast("long"), F.col("question").cast("string"), F.col("answer").cast("string")), "benchmark-items")
+    items = stored(items.select(F.col("item_id").cast("long"), F.col("question").cast("string"), F.col("answer").cast("string")).distinct(),
+                   "benchmark-items")
     words = stored(items.mapInArrow(_item_words, "item_id long, word long, times long"), "benchmark-words")
     size, count = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "question", "answer"))), F.count("*")).first()
     total = words.agg(F.sum("times")).first()[0] or 0
     passes = 1 + (size or 0) // PASS_BYTES
-    own = F.pmod(F.xxhash64("item_id"), F.lit(passes))
+    own = F.pmod(F.xxhash64("item_id"), F.lit(passes))  # items with one id come together
     frequency = words.groupBy("word").agg(F.count("*").alias("items"), F.collect_set(own).alias("passes"))
     for number in range(passes):
         part = frequency.where(F.array_contains("passes", F.lit(number).cast("long"))).select("word", "items").toArrow()
         hashes = part["word"].to_numpy().view(np.uint64)
         order = np.argsort(hashes)
         known = Statistics(hashes[order], part["items"].to_numpy()[order], count, max(1, total) / max(1, count))
-        yield Index([tuple(row) for row in items.where(own == number).orderBy("item_id").collect()], known, least_score)
+        yield Index([tuple(row) for row in items.where(own == number).orderBy("item_id", "question", "answer").collect()], known, least_score)
 
 
 def _searched(index, least_overlap: float):
@@ -287,10 +290,13 @@ def with_leaks(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCO
     that the text holds, each with its first word's place, score and overlaps.
 
     Letters count without case, marks not at all. Null and empty texts and items match nothing.
+    Items that share an id with different texts are searched for each; so are items without an id.
     Items of a few words count only where they stand alone, as ShortItems says.
     Items are searched for in passes of bounded size, so a large benchmark costs more passes over
-    the texts, each of which writes them anew, but not more memory. A row keeps its other columns, and repeated rows stay.
+    the texts, each of which writes them anew, but not more memory. A row keeps its other columns, but
+    for one called leaks, and repeated rows stay.
     """
+    docs = docs.drop("leaks")
     spark, names = docs.sparkSession, docs.columns
     leaks = docs.withColumn("leaks", F.array().cast(ArrayType(LEAK)))
     for number, index in enumerate(indexes(items, least_score)):

@@ -20,7 +20,7 @@ from civicflow.llm.common import sliced, stored
 from civicflow.session import read_table
 
 EDITS = 2
-#: shorter lines say too little to count as repeats
+#: a shorter line counts as a repeat only if it is the same word for word
 LEAST_CHARS = 20
 BLOCK_LINES = 500
 
@@ -89,9 +89,9 @@ def near(a: str, b: str, edits: int) -> bool:
     return within(a[:len(a) - low], b[:len(b) - low], edits)
 
 
-def lines_of(text: str | None) -> list[tuple[int, str]]:
-    """Number and content of the lines that are long enough to be judged; space around them is ignored."""
-    return [(i, bare) for i, line in enumerate((text or "").split("\n")) if len(bare := line.strip()) >= LEAST_CHARS]
+def lines_of(text: str | None, least: int = 1) -> list[tuple[int, str]]:
+    """Number and content of the lines of at least ``least`` characters; space around them is ignored."""
+    return [(i, bare) for i, line in enumerate((text or "").split("\n")) if len(bare := line.strip()) >= least]
 
 
 def line_key(line: str) -> bytes:
@@ -113,7 +113,8 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _distinct_lines(batch: pa.RecordBatch) -> dict[bytes, str]:
-    return {line_key(line): line for text in batch.column(0).to_pylist() for _, line in lines_of(text)}
+    """The lines that may have near ones."""
+    return {line_key(line): line for text in batch.column(0).to_pylist() for _, line in lines_of(text, LEAST_CHARS)}
 
 
 def _lookup_rows(edits: int):
@@ -194,8 +195,10 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """The rows of ``docs`` with ``text`` shortened and a last column ``lines_removed``.
 
     No row goes: a text of which every line repeats stays as an empty one. Null and empty texts stay
-    as they are. Lines under LEAST_CHARS characters stay. Rows that repeat both id and text count as
-    one text, so neither loses a line to the other. Other columns pass through."""
+    as they are, and so do blank lines. Lines under LEAST_CHARS characters go only if they equal an
+    earlier one. Rows that repeat both id and text count as
+    one text, so neither loses a line to the other. Other columns pass through, but for one called lines_removed."""
+    docs = docs.drop("lines_removed")
     names = docs.columns
     keyed = docs.select("*", F.xxhash64("text").alias("_text_key"))
     removed = repeated_lines(keyed.select(F.col("doc_id").cast("long"), F.col("_text_key").alias("text_key"), "text"), edits)
