@@ -1,11 +1,11 @@
-"""Exact Jaccard join of texts on their word 4-grams, as a metric-space join.
+"""Jaccard join of texts on their word 4-grams, as a metric-space join.
 
 Jaccard distance is a metric, so a document's distances to a few pivots bound its distance to any
 other document. The join works in four steps:
 
-1. *Candidate groups.* Two sets this similar differ in at most D shingles. Their shingles are
-   dealt by hash into more than D parts, so at least one part is the same in both. Documents with
-   an equal part fall into one group; nearly all other documents are alone and done.
+1. *Candidate groups.* Sets that share one of 96 MinHash band keys fall into one group; nearly all
+   other documents are alone and done. Sets with 80 % in common miss each other in all keys once in
+   10^7 pairs, those with 85 % once in 10^13. From here on the join is exact.
 2. *Pivots.* In each group a few documents are pivots, and every member is compared with them.
    A member within the distance links to the pivot. Members that hang together through pivots
    need no further comparison: only whether a link exists between components matters.
@@ -23,9 +23,7 @@ member that is near several of them is sent there once.
 from __future__ import annotations
 
 import hashlib
-from bisect import bisect_right
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +32,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicflow.llm.common import sliced, stored
-from civicflow.llm.words import NOT_SPACE, hashed_words, mixed
+from civicflow.llm.minhash import BAND_SAMPLES, band_keys, candidate_groups, minhashes
+from civicflow.llm.words import NOT_SPACE, hashed_words
 from civicflow.operators.components import connected_components
 from civicflow.session import read_table
 
 SHINGLE_WORDS = 4
 PERCENT = 85
+SAMPLES = 96 * BAND_SAMPLES
 PIVOTS = 8
 PIECE_SHINGLES = 400_000
 BLOCK_SHINGLES = 1_000_000
@@ -62,78 +62,18 @@ def short_key(key: bytes) -> int:
     return int.from_bytes(key[:8], "little", signed=True)
 
 
-@cache
-def size_classes(percent: int) -> list[int]:
-    """Smallest sizes of classes such that linked sets are in the same class or in neighbours."""
-    starts = [1]
-    while starts[-1] < 1 << 40:
-        starts.append(starts[-1] * 100 // percent + 1)
-    return starts
-
-
-@cache
-def parts_and_difference(family: int, percent: int) -> tuple[int, int]:
-    """Into how many parts the sets of a family are dealt, and in how many shingles linked sets
-    differ at most. A family is a size class together with the next one."""
-    largest = size_classes(percent)[family + 1] - 1
-    both = largest + largest * 100 // percent
-    differ = both * (100 - percent) // (100 + percent)
-    return differ + 1 + differ // 16, differ
-
-
-def signatures(shingles: np.ndarray, percent: int) -> list[np.ndarray]:
-    """Keys of which two different linked sets have at least one in common.
-
-    Of P parts at most D differ, so P - D agree. If all agreeing parts are empty, both sets have
-    at least P - D empty parts; such sets also give the shingles of their prefix, of which linked
-    sets share one."""
-    own = bisect_right(size_classes(percent), shingles.size) - 1
-    keys = []
-    for family in {own, max(0, own - 1)}:
-        parts, differ = parts_and_difference(family, percent)
-        if not differ:
-            continue
-        part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        first = np.flatnonzero(np.diff(part, prepend=part[0] + np.uint64(1)))
-        sums = np.add.reduceat(mixed(shingles), first)
-        keys.append(mixed(sums + part[first] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(family)))
-        if parts - first.size >= parts - differ:
-            prefix = shingles[:shingles.size - -(-shingles.size * percent // 100) + 1]
-            keys.append(mixed(prefix + np.uint64(family)))
-    return keys
-
-
 def _set_rows(size: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, 2 << 20):
             sets = shingle_sets(batch.column(1), size)
-            keys = [set_key(s) for s in sets]
+            keys, full, bands = [set_key(s) for s in sets], [i for i, s in enumerate(sets) if s.size], [[]] * len(sets)
+            if full:
+                for i, own in zip(full, band_keys(minhashes([sets[i] for i in full], SAMPLES)).view(np.int64)):
+                    bands[i] = own
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([s.size for s in sets], pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(map(short_key, keys), pa.int64())], names=["doc_id", "n_shingles", "set_key", "short_key"])
-    return rows
-
-
-def _signature_rows(size: int, percent: int):
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            batch = batch.select(["doc_id", "text"])
-            found, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for part in sliced(iter([batch]), 2 << 20):
-                for shingles in shingle_sets(part.column(1), size):
-                    if shingles.size:
-                        keys = signatures(shingles, percent)
-                        found += keys
-                        owners += [np.full(sum(k.size for k in keys), short_key(set_key(shingles)))]
-            keys, owner = np.concatenate(found), np.concatenate(owners)
-            distinct, first, which = np.unique(keys, return_index=True, return_inverse=True)
-            # sets that meet here already: one row of each key moves on, and each pair's bond once
-            pairs = np.stack([owner, owner[first[which]]])
-            pairs = np.unique(pairs[:, pairs[0] != pairs[1]], axis=1)
-            bond = mixed(mixed(pairs[0].view(np.uint64)) ^ pairs[1].view(np.uint64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([distinct, bond, bond]).view(np.int64)),
-                 pa.array(np.concatenate([owner[first], pairs[0], pairs[1]]))], names=["signature", "short_key"])
+                 pa.array(map(short_key, keys), pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "set_key", "short_key", "bands"])
     return rows
 
 
@@ -190,14 +130,6 @@ def _met(members: DataFrame, pivots: DataFrame, by: list[str], percent: int, onl
         "set_key binary, near array<struct<pivot:binary,linked:boolean,distance:double>>")
 
 
-def candidate_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """short_key, group: the sets that may link to another one; linked sets are in one group."""
-    found = docs.mapInArrow(_signature_rows(size, percent), "signature long, short_key long")
-    previous = F.lag("short_key").over(Window.partitionBy("signature").orderBy("short_key"))
-    bonds = found.select(F.col("short_key").alias("a"), previous.alias("b")).where("a != b").distinct()
-    return connected_components(bonds).select(F.col("node").alias("short_key"), F.col("label").alias("group"))
-
-
 def _links(near: DataFrame) -> DataFrame:
     """a, b: each member with the first pivot it links to, and that pivot with the member's others.
     Members of one group share the latter, so the links stay about as many as the members."""
@@ -207,10 +139,10 @@ def _links(near: DataFrame) -> DataFrame:
     return linked.select(F.col("set_key").alias("a"), F.col("p")[0].alias("b")).unionByName(others)
 
 
-def _group_members(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+def _group_members(docs: DataFrame, sets: DataFrame, size: int) -> DataFrame:
     """The distinct sets of all candidate groups with their shingles, dealt into pieces, some as pivots."""
     grouped = stored(sets.groupBy("set_key", "short_key", "n_shingles").agg(F.min("doc_id").alias("doc_id")).join(
-        candidate_groups(docs, size, percent), "short_key"), "join-groups")
+        candidate_groups(sets), "short_key"), "join-groups")
     loads = grouped.groupBy("group").agg(
         F.count("*").alias("members"), F.min("set_key").alias("first"),
         (1 + F.sum("n_shingles") / PIECE_SHINGLES).cast("int").alias("pieces"))
@@ -273,8 +205,8 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     rows = stored(docs.mapInArrow(
-        _set_rows(size), "doc_id long, n_shingles long, set_key binary, short_key long"), "join-sets")
-    members = _group_members(docs, rows.where("n_shingles > 0"), size, percent)
+        _set_rows(size), "doc_id long, n_shingles long, set_key binary, short_key long, bands array<long>"), "join-sets")
+    members = _group_members(docs, rows.where("n_shingles > 0"), size)
     labels = connected_components(linked_sets(members, percent)).withColumnRenamed("node", "set_key")
     placed = stored(rows.join(labels, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("label", "set_key").alias("label")), "join-labels")

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.llm.common import sliced, stored
+from civicflow.llm.minhash import BAND_SAMPLES, band_keys, candidate_groups, minhashes
 from civicflow.llm.ngram_join import set_key, shingle_sets, short_key
 from civicflow.llm.pieces import ragged
 from civicflow.llm.words import BASE, mixed
@@ -35,33 +36,12 @@ from civicflow.session import read_table
 
 SHINGLE_WORDS = 5
 PERCENT = 85
-BANDS, BAND_SAMPLES = 64, 8
-SAMPLES = BANDS * BAND_SAMPLES
+SAMPLES = 64 * BAND_SAMPLES
 BITS = 2048
 #: a piece of a group has about so many sets, or fewer if they hold more shingles than that
 PIECE_SETS, PIECE_SHINGLES = 256, 400_000
 #: so many central texts of a group in pieces meet all its members first
 PIVOTS = 16
-SEEDS = mixed(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64) * np.uint64(BASE)).astype(np.uint32)
-
-
-def minhashes(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of samples for each set; no set may be empty."""
-    values = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
-    starts = np.cumsum([0, *(s.size for s in sets[:-1])])
-    out, room = np.empty((SAMPLES, len(sets)), np.uint32), np.empty_like(values)
-    for i in range(SAMPLES):
-        np.bitwise_xor(values, SEEDS[i], out=room)
-        np.multiply(room, SEEDS[SAMPLES + i] | np.uint32(1), out=room)
-        out[i] = np.minimum.reduceat(room, starts)
-    return out.T.astype(np.uint64)
-
-
-def band_keys(samples: np.ndarray) -> np.ndarray:
-    keys = np.arange(BANDS, dtype=np.uint64) + np.zeros((len(samples), 1), np.uint64)
-    for column in samples.reshape(-1, BANDS, BAND_SAMPLES).transpose(2, 0, 1):
-        keys = mixed(keys * np.uint64(BASE) + column)
-    return keys
 
 
 def odd_sketches(samples: np.ndarray) -> np.ndarray:
@@ -91,7 +71,7 @@ def _sketch_rows(size: int):
             keys = [set_key(s) for s in sets]
             sketches, bands = [None] * len(sets), [[]] * len(sets)
             if full:
-                samples = minhashes([sets[i] for i in full])
+                samples = minhashes([sets[i] for i in full], SAMPLES)
                 for i, sketch, own in zip(full, odd_sketches(samples), band_keys(samples).view(np.int64)):
                     sketches[i], bands[i] = sketch.tobytes(), own
             yield pa.RecordBatch.from_arrays(
@@ -179,18 +159,6 @@ def _bridges(percent: int):
     return bridges
 
 
-def candidate_groups(sketches: DataFrame) -> DataFrame:
-    """short_key, group: the sets that share a band key with another set."""
-    bands = sketches.select(F.explode("bands").alias("band"), "short_key")
-    shared = bands.groupBy("band").agg(F.min("short_key").alias("first"), F.max("short_key").alias("last"))
-    met = stored(bands.join(shared.where("first < last"), "band").groupBy("short_key").agg(
-        F.array_sort(F.collect_set("first")).alias("firsts")), "sketch-bands")
-    # one edge for each set; what joins the first sets of its keys is the same for most of a group
-    edges = met.select(F.col("short_key").alias("a"), F.col("firsts")[0].alias("b")).unionByName(
-        met.select(F.col("firsts")[0].alias("a"), F.explode("firsts").alias("b")).distinct())
-    return connected_components(edges).select(F.col("node").alias("short_key"), F.col("label").alias("group"))
-
-
 def _loads(sets: DataFrame, size: str, name: str) -> DataFrame:
     """Into how many pieces each group is dealt."""
     most = F.greatest(F.count("*") / PIECE_SETS, F.sum(size) / PIECE_SHINGLES)

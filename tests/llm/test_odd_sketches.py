@@ -61,7 +61,7 @@ def test_sketches_tell_linked_sets_from_others():
         like, unlike = values.copy(), values.copy()
         like[:162] = draw.integers(0, 1 << 63, 162, dtype=np.uint64)  # 85 % in common
         unlike[:800] = draw.integers(0, 1 << 63, 800, dtype=np.uint64)  # 43 %
-        own, near, far = odd_sketches.odd_sketches(odd_sketches.minhashes([values, like, unlike]))
+        own, near, far = odd_sketches.odd_sketches(odd_sketches.minhashes([values, like, unlike], odd_sketches.SAMPLES))
         limit = odd_sketches.most_bits_apart(85)
         missed += np.bitwise_count(own ^ near).sum(dtype=int) > limit
         passed += np.bitwise_count(own ^ far).sum(dtype=int) <= limit
