@@ -156,13 +156,19 @@ def gate_report(
     max_null_rate: float | dict[tuple[str, str], float] = 1.0,
     max_orphan_share: float = 1.0,
     min_rows: int = 1,
+    raw_nulls: dict[tuple[str, str], int] | None = None,
 ) -> DataFrame:
     """One row per check: check_name, table_name, column_name, observed, limit, passed.
 
+    ``raw_nulls`` has the NULLs of columns in which a cast has made more of them since.
+
     ``max_null_rate`` is one limit for every column or a mapping (table, column) -> limit,
     1.0 for columns it does not name."""
     spark = tables["personal_info"].sparkSession
     rates = check_null_rates(tables)
+    for (table, column), nulls in (raw_nulls or {}).items():
+        cast = (F.col("table_name") == table) & (F.col("column_name") == column) & (F.col("row_count") > 0)
+        rates = rates.withColumn("null_rate", F.when(cast, F.lit(nulls) / F.col("row_count")).otherwise(F.col("null_rate")))
     if isinstance(max_null_rate, dict):
         limits = spark.createDataFrame(
             [(t, c, float(v)) for (t, c), v in max_null_rate.items()],
@@ -231,12 +237,13 @@ def quality_gate(
     run_ts = run_ts.replace(microsecond=0)
     report_path = f"{root.rstrip('/')}/quality/{layers.run_id(run_ts)}"
 
-    def gate(bronze: dict[str, DataFrame]) -> None:
+    def gate(bronze: dict[str, DataFrame], raw_nulls: dict[tuple[str, str], int]) -> None:
         tables = {
             name: df.withColumn(KEY, F.col(KEY).cast("string")) if KEY in df.columns else df
             for name, df in bronze.items()
         }
-        gate_report(tables, max_null_rate, max_orphan_share, min_rows).write.mode("errorifexists").parquet(report_path)
+        report = gate_report(tables, max_null_rate, max_orphan_share, min_rows, raw_nulls)
+        report.write.mode("errorifexists").parquet(report_path)
         if not spark.read.parquet(report_path).where(~F.col("passed")).isEmpty():
             raise QualityGateError(f"quality checks failed; report at {report_path}; no Gold table published")
 

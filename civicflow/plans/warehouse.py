@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor, wait
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.functions.casts import diplomat_flag, lenient_int, strict_int, strict_long
@@ -140,7 +140,8 @@ def daily_load(
     Every staging table is checked first (empty table or all-NULL split column fails
     before anything is written). Each table is read once, typed and written to Bronze;
     Gold is built from the Bronze folders just written. ``gate``, if given, is called
-    with the Bronze frames before any Gold write and may raise to publish nothing; the
+    with the Bronze frames, and the NULLs that columns with a lenient cast had before it as
+    {(table, column): count}, before any Gold write and may raise to publish nothing; the
     first check then follows it, on Bronze, so that the gate also reports empty tables.
     Returns one row per written output: layer, table_name, row_count.
     """
@@ -153,16 +154,24 @@ def daily_load(
     if gate is None:
         guard(sources)
 
+    raw_nulls: dict[tuple[str, str], int] = {}
+
     def write_bronze(name: str) -> tuple[str, int]:
-        spec = STAGING_TABLES[name]
-        return layers.bronze_write(type_bronze(spec, sources[name]), root, spec.entity, name, run_ts)
+        spec, rows = STAGING_TABLES[name], sources[name]
+        counted = spec.lenient_int if gate is not None else ()
+        if counted:
+            seen = Observation()
+            rows = rows.observe(seen, *[F.count_if(F.col(c).isNull()).alias(c) for c in counted])
+        written = layers.bronze_write(type_bronze(spec, rows), root, spec.entity, name, run_ts)
+        raw_nulls.update({(name, c): seen.get[c] for c in counted})
+        return written
 
     written = _each(write_bronze, STAGING_TABLES)
     report = [("bronze", name, written[name][1]) for name in STAGING_TABLES]
     bronze = {name: spark.read.parquet(written[name][0]) for name in STAGING_TABLES}
 
     if gate is not None:
-        gate(bronze)
+        gate(bronze, raw_nulls)
         guard(bronze)
 
     def publish(table: str) -> tuple[str, int]:

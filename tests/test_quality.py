@@ -83,3 +83,9 @@ def test_gate_judges_the_rows_that_get_published(spark, sf001, scratch, monkeypa
     checks = quality.quality_gate(spark, folder, os.path.join(scratch, "warehouse"), RUN, min_rows=rows // 10)
     observed = checks.where("check_name = 'row_count' AND table_name = 'salaries'").first().observed
     assert observed == rows == spark.read.parquet(f"{folder}/salaries.parquet").count() - 9
+
+
+def test_gate_counts_nulls_as_staging_has_them(spark, odd):
+    raw = {(r.table_name, r.column_name): r.null_rate for r in jobs.check_null_rates(spark, odd).collect()}
+    report = jobs.quality_gate(spark, odd).where("check_name = 'null_rate'").collect()
+    assert {(r.table_name, r.column_name): r.observed for r in report} == pytest.approx(raw)
