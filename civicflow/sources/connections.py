@@ -17,7 +17,9 @@ def read_database(spark: SparkSession, url: str, spec: TableSpec, low=None, high
     """A staging table over JDBC, read by ``splits`` parallel range queries on its split column
     between ``low`` and ``high`` (see ``staging.column_bounds``), or by one query without them.
 
-    The bounds only share out the work: rows outside them and rows without a value are read too."""
+    The bounds only share out the work: rows outside them and rows without a value are read too.
+    Rows are fetched 5,000 at a time unless ``fetchsize`` says otherwise."""
+    options = {"fetchsize": "5000"} | options
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", spec.name).options(**options)
     if low is not None and high is not None:
         reader = reader.option("partitionColumn", spec.split_column).option("numPartitions", str(splits))

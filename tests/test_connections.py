@@ -52,13 +52,13 @@ def test_parallel_database_read():
                               dt.date(2020, 1, 1), user="reader")
     assert reader.told == {
         "format": "jdbc", "url": "jdbc:x", "dbtable": "personal_info", "user": "reader", "partitionColumn": "Birth_Date",
-        "numPartitions": "15", "lowerBound": "1950-01-01", "upperBound": "2020-01-01"}
+        "fetchsize": "5000", "numPartitions": "15", "lowerBound": "1950-01-01", "upperBound": "2020-01-01"}
 
 
 def test_database_read_without_bounds_is_one_query():
     reader = Recorder()
     connections.read_database(SimpleNamespace(read=reader), "jdbc:x", INSURED_INFO)
-    assert reader.told == {"format": "jdbc", "url": "jdbc:x", "dbtable": "insured_info"}
+    assert reader.told == {"format": "jdbc", "url": "jdbc:x", "dbtable": "insured_info", "fetchsize": "5000"}
 
 
 def test_database_rows_are_only_appended():
