@@ -16,7 +16,17 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ByteType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StructField,
+    StructType,
+)
 
 from civicflow.operators import layers
 from civicflow.operators.registry import CURRENT_ORDER, KEY
@@ -46,15 +56,12 @@ def bronze_replay(
 ) -> DataFrame:
     """Every row of every earlier Bronze run of a table, tagged with its ``run_id``.
 
-    All runs are read in one scan; with ``schema`` (or Parquet schema merging) newer
-    columns read as NULL in older runs and narrower types widen."""
+    All runs are read in one scan, under ``schema`` or the one that holds every run's columns:
+    newer columns read as NULL in older runs and narrower types widen."""
     runs = bronze_runs(spark, root, entity, table)
     if not runs:
         raise FileNotFoundError(f"no Bronze run of {entity}.{table} under {root}")
-    reader = spark.read.option("mergeSchema", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(*runs)
+    df = read_evolved(spark, runs, schema)
     run = F.regexp_extract(F.col("_metadata.file_path"), rf"/{re.escape(table)}_{RUN_ID_PATTERN}/", 1)
     return df.withColumn("run_id", run)
 
@@ -62,13 +69,32 @@ def bronze_replay(
 def read_evolved(spark: SparkSession, paths: list[str], schema: StructType | None = None) -> DataFrame:
     """Read runs written under different schemas as one table.
 
-    Without ``schema`` Parquet footers are merged: added columns appear (NULL in older
-    files) and int widens to bigint. With ``schema`` (the newest) files are read under it
+    Without ``schema`` the runs' own schemas are joined by ``widest``: added columns appear (NULL in
+    older files) and int widens to bigint. With ``schema`` (the newest) files are read under it
     directly. No file is rewritten."""
-    reader = spark.read.option("mergeSchema", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(*paths)
+    if schema is None:
+        schema = reduce(widest, (spark.read.parquet(path).schema for path in paths))
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def widest(older: StructType, newer: StructType) -> StructType:
+    """The columns of both schemas, each in a type that holds the values of either.
+
+    Whole numbers, floats and decimals of one scale widen; other types of one column must be equal."""
+    types = {field.name: field.dataType for field in older}
+    for field in newer:
+        one, other = types.setdefault(field.name, field.dataType), field.dataType
+        if one == other:
+            continue
+        for ladder in ((ByteType(), ShortType(), IntegerType(), LongType()), (FloatType(), DoubleType())):
+            if one in ladder and other in ladder:
+                types[field.name] = max(one, other, key=ladder.index)
+                break
+        else:
+            if not (isinstance(one, DecimalType) and isinstance(other, DecimalType) and one.scale == other.scale):
+                raise TypeError(f"column {field.name} is {one.simpleString()} in one run and {other.simpleString()} in another")
+            types[field.name] = max(one, other, key=lambda kind: kind.precision)
+    return StructType([StructField(name, kind) for name, kind in types.items()])
 
 
 def read_mixed_layouts(spark: SparkSession, flat: str, partitioned: str, partition_column: str,

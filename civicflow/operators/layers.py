@@ -69,6 +69,14 @@ def gold_publish(
     return path, write_counted(df, path, "errorifexists", partition_by)
 
 
+def gold_publish_to_catalog(df: DataFrame, catalog: str, entity: str, table: str, day: dt.date) -> str:
+    """Publish ``df`` as the Gold table of a day in a table catalog (see ``session.catalog_options``),
+    replacing that day's earlier one as a whole. Returns the table's name."""
+    name = f"{catalog}.{entity}.{table}.`{day.year}`.`{day.month}`.`{day.day}`"
+    df.writeTo(name).createOrReplace()
+    return name
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -20,7 +20,7 @@ from civicflow.functions.casts import diplomat_flag, lenient_int, strict_int, st
 from civicflow.operators import analytics, capture, constraints, history, layers, lineage, matching, quality, registry
 from civicflow.plans import incremental_load, warehouse
 from civicflow.session import fresh_folder, read_table
-from civicflow.sources import landing, staging
+from civicflow.sources import landing, routing, staging
 from civicflow.tables import PERSONAL_INFO, STAGING_TABLES
 
 # Reference dates of the periodic registry reports.
@@ -457,7 +457,7 @@ def route_by_table(spark, folder):
     """Route the shared feed into per-table staging inserts; messages per target table."""
     routed = landing.route_by_table(_t(spark, folder, "feed_messages"))
     out = fresh_folder(spark, "routed")
-    return landing.write_routed(routed, out)
+    return routing.insert_routed(routed, out)
 
 
 def conform_schema(spark, folder):

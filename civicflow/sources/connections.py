@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicflow.sources.staging import EmptySourceError
 from civicflow.tables import TableSpec
 
 
 def read_database(spark: SparkSession, url: str, spec: TableSpec, low=None, high=None, splits: int = 15,
                   **options: str) -> DataFrame:
     """A staging table over JDBC, read by ``splits`` parallel range queries on its split column
-    between ``low`` and ``high`` (see ``staging.column_bounds``), or by one query without them.
+    between ``low`` and ``high`` (``scan_database`` looks them up), or by one query without them.
 
     The bounds only share out the work: rows outside them and rows without a value are read too.
     Rows are fetched 5,000 at a time unless ``fetchsize`` says otherwise."""
@@ -27,6 +28,18 @@ def read_database(spark: SparkSession, url: str, spec: TableSpec, low=None, high
     return reader.load()
 
 
+def scan_database(spark: SparkSession, url: str, spec: TableSpec, splits: int = 15, **options: str) -> DataFrame:
+    """A staging table over JDBC in ``splits`` parallel ranges between the least and the greatest value of
+    its split column, which the database itself looks up: only this one row is fetched beforehand.
+
+    A table without any value in that column is refused, as it would be read whole by one task."""
+    bounds = f"SELECT min({spec.split_column}) AS low_bound, max({spec.split_column}) AS up_bound FROM {spec.name}"
+    low, high = spark.read.format("jdbc").option("url", url).option("query", bounds).options(**options).load().first()
+    if low is None or high is None:
+        raise EmptySourceError(f"table {spec.name} has no non-NULL value in split column {spec.split_column}; refusing to read it")
+    return read_database(spark, url, spec, low, high, splits, **options)
+
+
 def append_to_database(rows: DataFrame, url: str, spec: TableSpec, batch_rows: int = 10_000, **options: str) -> None:
     """Insert rows into a staging table over JDBC; rows already there are never changed.
 

@@ -286,20 +286,25 @@ def conform_schema(feed: DataFrame) -> DataFrame:
     return conform_period_rows(checked)
 
 
-def yearly_rows(feed: DataFrame, topic: str = "ssc.insured_yearly_salary") -> DataFrame:
-    """Valid yearly salary messages: integer insurance number and year that fit; the amount is
-    decimal(9,1), or NULL where it is absent or unreadable; other fields ignored."""
+def yearly_messages(feed: DataFrame, topic: str = "ssc.insured_yearly_salary") -> DataFrame:
+    """Yearly salary messages decoded, ``fits`` telling those with an insurance number and a year that
+    fit; the amount is decimal(9,1), or NULL where it is absent or unreadable."""
     fields = {
         "Social_Security_Number": "decimal(10,0)",
         "Salary_Year": "decimal(4,0)",
         "Salary_Amount": "decimal(9,1)",
     }
     decoded = decode_messages(feed.where(F.col("topic") == F.lit(topic)), fields, {"Social_Security_Number", "Salary_Year"})
-    return decoded.where(
-        F.col("is_valid") & F.col("Social_Security_Number").isNotNull() & F.col("Salary_Year").isNotNull()
+    return decoded.withColumn(
+        "fits", F.col("is_valid") & F.col("Social_Security_Number").isNotNull() & F.col("Salary_Year").isNotNull()
     )
 
 
+def yearly_rows(feed: DataFrame, topic: str = "ssc.insured_yearly_salary") -> DataFrame:
+    """The yearly salary messages that fit; see ``yearly_messages``."""
+    return yearly_messages(feed, topic).where("fits").drop("fits")
+
+
 # Staging tables fed from the bus, each by the topic 'ssc.<table>'.
 BUS_TABLES = ("insured_transaction", "insured_yearly_salary")
 
@@ -328,19 +333,6 @@ def publish_messages(df: DataFrame, topic: str, key: str) -> DataFrame:
     )
 
 
-def write_routed(routed: DataFrame, folder: str) -> DataFrame:
-    """Insert routed messages into per-table staging folders (``table_name=...``, unknown
-    topics under the NULL partition as the quarantine) in one partitioned write, and
-    return messages per known target table, read back from what was written."""
-    routed.write.mode("errorifexists").partitionBy("table_name").parquet(folder)
-    stored = routed.sparkSession.read.parquet(folder)
-    return (
-        stored.where(F.col("table_name").isNotNull())
-        .groupBy("table_name")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-    )
-
-
 class AppendOnlyTable:
     """An insert-only staging table: the rows already there plus appended batch folders.
 

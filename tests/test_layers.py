@@ -65,3 +65,21 @@ def test_bronze_replay_tags_run_ids(spark, scratch):
         layers.bronze_write(_rows(spark, 2), scratch, "ssc", "t", ts)
     got = sorted((r.run_id, r.id) for r in history.bronze_replay(spark, scratch, "ssc", "t").collect())
     assert got == [("20260105_030405", 0), ("20260105_030405", 1), ("20261002_000000", 0), ("20261002_000000", 1)]
+
+
+def test_bronze_replay_widens_numbers_and_adds_columns(spark, scratch):
+    first = spark.sql("SELECT 1 AS id, CAST(2 AS DECIMAL(5,1)) AS pay")
+    second = spark.sql("SELECT 5000000000 AS id, CAST(3 AS DECIMAL(9,1)) AS pay, 'x' AS note")
+    for rows, day in ((second, 2), (first, 1), (first, 3)):
+        layers.bronze_write(rows, scratch, "ssc", "t", dt.datetime(2026, 1, day))
+    got = history.bronze_replay(spark, scratch, "ssc", "t")
+    assert got.dtypes == [("id", "bigint"), ("pay", "decimal(9,1)"), ("note", "string"), ("run_id", "string")]
+    assert sorted((r.run_id[:8], r.id, int(r.pay), r.note) for r in got.collect()) == [
+        ("20260101", 1, 2, None), ("20260102", 5_000_000_000, 3, "x"), ("20260103", 1, 2, None)]
+
+
+def test_runs_with_unlike_types_are_refused(spark, scratch):
+    for rows, day in ((spark.sql("SELECT 1 AS id"), 1), (spark.sql("SELECT 'a' AS id"), 2)):
+        layers.bronze_write(rows, scratch, "ssc", "t", dt.datetime(2026, 1, day))
+    with pytest.raises(TypeError, match="column id"):
+        history.bronze_replay(spark, scratch, "ssc", "t")
