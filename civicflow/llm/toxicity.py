@@ -38,8 +38,8 @@ DECAY = 0.7
 #: distances of a triple's second and third letter from its first
 SPREADS = [(a, b) for b in range(2, 6) for a in range(1, b)]
 THRESHOLD = 0.7
-#: a toxic word is so many times as frequent in toxic texts as in clean ones
-LIFT = 50
+#: a toxic word is so many times as frequent in toxic texts as in clean ones; best by F1 over folds of training texts
+LIFT = 10
 LOWEST = -9.0
 
 DROPPED, START = 255, 63
