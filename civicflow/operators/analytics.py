@@ -544,7 +544,7 @@ SELECT lower(trim(Pension_Type)) AS pension_type, upper(trim(Pension_Active)) AS
 FROM salaries WHERE Pension_Type IS NOT NULL GROUP BY 1, 2
 """
 
-_CURRENT_REGISTRY_SQL = """
+CURRENT_REGISTRY_SQL = """
 SELECT * FROM (
   SELECT *, CAST(trim(National_Number) AS BIGINT) AS _k,
          row_number() OVER (PARTITION BY CAST(trim(National_Number) AS BIGINT)
@@ -569,7 +569,7 @@ SELECT * FROM (
 """
 
 DOCUMENT_EXPIRY_REPORT_SQL = """
-WITH c AS (""" + _CURRENT_REGISTRY_SQL + """),
+WITH c AS (""" + CURRENT_REGISTRY_SQL + """),
 d AS (SELECT _k AS National_Number, IS_Alive, 'identity' AS document, Identity_Expired_Date AS expiry_date FROM c
       UNION ALL
       SELECT _k, IS_Alive, 'passport', Passport_Expired_date FROM c)
@@ -578,7 +578,7 @@ FROM d WHERE IS_Alive = '1' AND expiry_date IS NOT NULL AND expiry_date <= DATE
 """
 
 AGE_BAND_BY_COUNTRY_SQL = """
-WITH c AS (""" + _CURRENT_REGISTRY_SQL + """)
+WITH c AS (""" + CURRENT_REGISTRY_SQL + """)
 SELECT CAST(trim(Birth_Country_Code) AS INTEGER) AS Birth_Country_Code,
        CAST(floor((date_diff('year', Birth_Date, DATE '2026-01-01')
              - CASE WHEN strftime(Birth_Date, '%m%d') > '0101' THEN 1 ELSE 0 END) / 10.0) * 10 AS INTEGER) AS age_band,

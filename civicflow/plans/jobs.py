@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.functions.casts import diplomat_flag, lenient_int, strict_int, strict_long
-from civicflow.operators import analytics, capture, constraints, history, layers, lineage, matching, quality, registry
+from civicflow.operators import analytics, benefits, capture, constraints, history, layers, lineage, matching, quality, registry
 from civicflow.plans import incremental_load, warehouse
 from civicflow.session import fresh_folder, read_table
 from civicflow.sources import landing, routing, staging
@@ -26,6 +26,7 @@ from civicflow.tables import PERSONAL_INFO, STAGING_TABLES
 # Reference dates of the periodic registry reports.
 DOCUMENT_EXPIRY_AS_OF = dt.date(2026, 3, 31)
 AGE_BAND_AS_OF = dt.date(2026, 1, 1)
+PAYMENTS_AS_OF = dt.date(2026, 3, 31)
 # The last successful run a rerun starts after.
 LAST_SUCCESS = dt.datetime(2026, 2, 1, 0, 0, 0)
 # The monthly runs of the incremental load.
@@ -98,6 +99,20 @@ def insured_without_salary(spark, folder):
         _t(spark, folder, "insured_info"), _t(spark, folder, "insured_yearly_salary"), _t(spark, folder, "insured_transaction"))
 
 
+def family_income(spark, folder, as_of: dt.date = AGE_BAND_AS_OF):
+    return benefits.family_income(_t(spark, folder, "personal_info"), _t(spark, folder, "salaries"), as_of)
+
+
+def payments_to_deceased(spark, folder, as_of: dt.date = PAYMENTS_AS_OF):
+    return benefits.payments_to_deceased(
+        _t(spark, folder, "personal_info"), _t(spark, folder, "salaries"), _t(spark, folder, "insured_info"),
+        _t(spark, folder, "insured_transaction"), as_of)
+
+
+def identity_link_conflicts(spark, folder):
+    return benefits.identity_link_conflicts(_t(spark, folder, "insured_info"), _t(spark, folder, "salaries"))
+
+
 def approx_distinct_insured_by_workplace(spark, folder):
     return analytics.approx_distinct_insured_by_workplace(_t(spark, folder, "salaries"))
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from civicflow.operators import analytics, capture, quality, registry
+from civicflow.operators import analytics, benefits, capture, quality, registry
 from civicflow.plans import incremental_load, jobs, warehouse
 from civicflow.sources import landing
 from oracle import assert_same_rows
@@ -51,6 +51,9 @@ CASES = [
     (jobs.payroll_concentration, analytics.PAYROLL_CONCENTRATION_SQL),
     (jobs.insured_without_salary, analytics.INSURED_WITHOUT_SALARY_SQL),
     (jobs.late_capture_latency, capture.CAPTURE_LATENCY_SQL),
+    (jobs.family_income, benefits.FAMILY_INCOME_SQL),
+    (jobs.payments_to_deceased, benefits.PAYMENTS_TO_DECEASED_SQL),
+    (jobs.identity_link_conflicts, benefits.IDENTITY_LINK_CONFLICTS_SQL),
 ]
 IDS = [job.__name__ for job, _ in CASES]
 
