@@ -13,6 +13,9 @@ candidate shares one of the ten "one digit masked" forms with the orphan, and a
 candidate equals one of the orphan's nine swapped forms. Orphan records are first
 reduced to distinct (number, insurance number) pairs with their record counts.
 
+All joins are sort-merge joins. A size estimate does not see that a number becomes ten forms or
+has several candidates, so Spark would take such a side for small and broadcast it through the driver.
+
 Each candidate gets a score (2 for a bridge link, 1 for a near number, added when both
 agree) and is described by the citizen's names, birth date, birth place and parents so a
 reviewer can confirm it; candidates of one orphan pair are ranked by score, then by the
@@ -63,7 +66,7 @@ def orphan_salary_pairs(registry_keys: DataFrame, salaries: DataFrame) -> DataFr
     how many records each pair holds."""
     keyed = salaries.select(strict_long(KEY).alias(KEY), SSN).where(F.col(KEY).isNotNull())
     pairs = keyed.groupBy(KEY, SSN).agg(F.count(F.lit(1)).alias("records"))
-    return pairs.join(registry_keys, KEY, "left_anti")
+    return pairs.join(registry_keys.hint("merge"), KEY, "left_anti")
 
 
 def fuzzy_citizen_match(registry: DataFrame, salaries: DataFrame, insured_info: DataFrame) -> DataFrame:
@@ -76,22 +79,22 @@ def fuzzy_citizen_match(registry: DataFrame, salaries: DataFrame, insured_info:
         insured_info.select(SSN, strict_long(KEY).alias("candidate"))
         .where(F.col("candidate").isNotNull())
         .distinct()
-        .join(keys.withColumnRenamed(KEY, "candidate"), "candidate", "left_semi")
+        .join(keys.withColumnRenamed(KEY, "candidate").hint("merge"), "candidate", "left_semi")
     )
-    by_bridge = orphans.join(bridge, SSN).select(KEY, SSN, "records", "candidate", F.lit("bridge").alias("method"))
+    by_bridge = orphans.join(bridge.hint("merge"), SSN).select(KEY, SSN, "records", "candidate", F.lit("bridge").alias("method"))
 
     orphan_numbers = orphans.select(KEY).distinct()
     masked_orphans = orphan_numbers.select(KEY, F.explode(_masked_forms(F.col(KEY))).alias("_form"))
     masked_keys = keys.select(F.col(KEY).alias("candidate"), F.explode(_masked_forms(F.col(KEY))).alias("_form"))
-    substituted = masked_orphans.join(masked_keys, "_form").where(F.col("candidate") != F.col(KEY)).select(
+    substituted = masked_orphans.join(masked_keys.hint("merge"), "_form").where(F.col("candidate") != F.col(KEY)).select(
         KEY, "candidate"
     )
     swapped_orphans = orphan_numbers.select(KEY, F.explode(_swapped_forms(F.col(KEY))).alias("_form"))
     swapped = swapped_orphans.join(
-        keys.select(F.col(KEY).alias("candidate"), _padded(F.col(KEY)).alias("_form")), "_form"
+        keys.select(F.col(KEY).alias("candidate"), _padded(F.col(KEY)).alias("_form")).hint("merge"), "_form"
     ).where(F.col("candidate") != F.col(KEY)).select(KEY, "candidate")
     near = substituted.unionByName(swapped).distinct()
-    by_number = orphans.join(near, KEY).select(
+    by_number = orphans.join(near.hint("merge"), KEY).select(
         KEY, SSN, "records", "candidate", F.lit("near_number").alias("method")
     )
 
@@ -113,7 +116,7 @@ def fuzzy_citizen_match(registry: DataFrame, salaries: DataFrame, insured_info:
             "Birth_Governorate_Code",
             "Father_National_Number",
             "Mother_National_Number",
-        ),
+        ).hint("merge"),
         "candidate",
     )
     return described.select(
