@@ -196,22 +196,26 @@ class Encoder:
     def _word_ids(self, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of words laid end to end, each followed by one zero, and the words' bounds."""
         w = self.words
-        low, high = occurrences(codes, order := suffix_order(codes, self.depth), w)
-        start, piece = order[ragged(low, high - low)], np.repeat(np.arange(low.size), high - low)
-        end = start + np.diff(w.starts)[piece]
+        # edges are several times as many as characters, so 32 bits a number save much memory
+        order = suffix_order(codes, self.depth).astype(np.int32)
+        low, high = occurrences(codes, order, w)
+        start, piece = order[ragged(low, high - low)], np.repeat(np.arange(low.size, dtype=np.int32), high - low)
+        del order
+        end = start + np.diff(w.starts).astype(np.int32)[piece]
         begins, stops = bounds[:-1], bounds[1:] - 1
         lone = np.ones(codes.size, bool)  # characters that are no piece stand alone, as piece -1
         lone[start[end == start + 1]] = False
         lone[stops] = False
-        lone = np.flatnonzero(lone)
+        lone = np.flatnonzero(lone).astype(np.int32)
         start, end = np.append(start, lone), np.append(end, lone + 1)
-        piece = np.append(piece, np.full(lone.size, -1))
+        piece = np.append(piece, np.full(lone.size, -1, np.int32))
 
-        into_word = np.arange(codes.size) - np.repeat(begins, np.diff(bounds))
+        into_word = (np.arange(codes.size) - np.repeat(begins, np.diff(bounds))).astype(np.int32)
         depth = into_word[end]
         by_end = np.argsort(depth.astype(np.uint16) if depth.max(initial=0) < 1 << 16 else depth, kind="stable")
         start, end, piece = start[by_end], end[by_end], piece[by_end]
-        steps = np.flatnonzero(np.diff(into_word[end], prepend=-1))
+        steps = np.flatnonzero(np.diff(depth[by_end], prepend=np.int32(-1)))
+        del depth, by_end
         last, origin = np.full(codes.size, -2), np.zeros(codes.size, np.int64)
         for a, b in zip(steps, np.append(steps[1:], end.size)):
             before, now = last[start[a:b]], piece[a:b]
