@@ -37,14 +37,21 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
     return keys
 
 
+def shared_bands(sets: DataFrame) -> DataFrame:
+    """short_key, first: each set with the first set of every band key that it shares.
+
+    The keys take about as much room as the texts, so they are shuffled once, for the minimum and the join."""
+    bands = sets.select(F.explode("bands").alias("band"), "short_key").where("band IS NOT NULL").repartition("band")
+    shared = bands.groupBy("band").agg(F.min("short_key").alias("first"), F.max("short_key").alias("last"))
+    return bands.join(shared.where("first < last"), "band").select("short_key", "first")
+
+
 def candidate_groups(sets: DataFrame) -> DataFrame:
     """short_key, group: the sets (short_key, bands) that share a band key with another set.
 
-    The first set of each key comes from a grouped minimum, so a key that many sets have is never
-    gathered in one place."""
-    bands = sets.select(F.explode("bands").alias("band"), "short_key")
-    shared = bands.groupBy("band").agg(F.min("short_key").alias("first"), F.max("short_key").alias("last"))
-    met = stored(bands.join(shared.where("first < last"), "band").groupBy("short_key").agg(
+    The first set of each key comes from a grouped minimum, so the sets of a key are never held
+    together."""
+    met = stored(shared_bands(sets).groupBy("short_key").agg(
         F.array_sort(F.collect_set("first")).alias("firsts")), "shared-bands")
     # one edge for each set; what joins the first sets of its keys is the same for most of a group
     edges = met.select(F.col("short_key").alias("a"), F.col("firsts")[0].alias("b")).unionByName(

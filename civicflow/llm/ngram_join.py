@@ -97,7 +97,8 @@ NEAR = pa.schema([("set_key", pa.binary()), ("near", pa.list_(pa.struct(
 
 
 def _compare(percent: int, only_links: bool):
-    """Each member of a piece with the pivots of a block: linked or not, and the distance."""
+    """Each member of a piece with the pivots of a block: the distance, and whether a link joins the two.
+    Links between sets that earlier ones have joined are left out, so they are never more than the sets."""
     def compare(members: pa.Table, pivots: pa.Table) -> pa.Table:
         if not members.num_rows or not pivots.num_rows:
             return NEAR.empty_table()
@@ -109,14 +110,22 @@ def _compare(percent: int, only_links: bool):
         at[known[at] != own] = known.size  # in no pivot
         starts, ends = np.cumsum(sizes) - sizes, np.cumsum(lengths)
         near = [[] for _ in sizes]
-        for key, length, end in zip(pivots["set_key"].to_pylist(), lengths, ends):
+        # what each member is joined to: the last of the pivots that hang together with it
+        joined = np.full(sizes.size, -1)
+        for pivot, (key, length, end) in enumerate(zip(pivots["set_key"].to_pylist(), lengths, ends)):
             mark = np.zeros(known.size + 1, np.int64)
             mark[np.searchsorted(known, others[end - length:end])] = 1
             common = np.add.reduceat(mark[at], starts)
             union = sizes + length - common
-            linked = 100 * common >= percent * union
-            for i in np.flatnonzero(linked) if only_links else range(sizes.size):
-                near[i].append({"pivot": key, "linked": bool(linked[i]), "distance": 1 - common[i] / union[i]})
+            linked = np.flatnonzero(100 * common >= percent * union)
+            before, first = np.unique(joined[linked], return_index=True)
+            needed = np.zeros(sizes.size, bool)
+            needed[linked[joined[linked] < 0]] = True
+            needed[linked[first]] = True  # one link for all that hangs together already
+            joined[np.isin(joined, before[before >= 0])] = pivot
+            joined[linked] = pivot
+            for i in np.flatnonzero(needed) if only_links else range(sizes.size):
+                near[i].append({"pivot": key, "linked": bool(needed[i]), "distance": 1 - common[i] / union[i]})
         return pa.table([members["set_key"], pa.array(near, NEAR.field("near").type)], schema=NEAR)
     return compare
 
@@ -131,12 +140,9 @@ def _met(members: DataFrame, pivots: DataFrame, by: list[str], percent: int, onl
 
 
 def _links(near: DataFrame) -> DataFrame:
-    """a, b: each member with the first pivot it links to, and that pivot with the member's others.
-    Members of one group share the latter, so the links stay about as many as the members."""
-    linked = near.select("set_key", F.transform(F.filter("near", lambda n: n["linked"]), lambda n: n["pivot"]).alias("p"))
-    linked = linked.where(F.size("p") > 0).select("set_key", F.array_sort("p").alias("p"))
-    others = linked.select(F.col("p")[0].alias("a"), F.explode("p").alias("b")).distinct()
-    return linked.select(F.col("set_key").alias("a"), F.col("p")[0].alias("b")).unionByName(others)
+    """a, b: each member with the pivots that a link joins it to."""
+    linked = near.select("set_key", F.explode(F.filter("near", lambda n: n["linked"])).alias("n"))
+    return linked.select(F.col("set_key").alias("a"), F.col("n.pivot").alias("b"))
 
 
 def _group_members(docs: DataFrame, sets: DataFrame, size: int) -> DataFrame:
