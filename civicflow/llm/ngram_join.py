@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicflow.llm.common import sliced, stored
+from civicflow.llm.common import screened, sliced, stored
 from civicflow.llm.minhash import BAND_SAMPLES, band_keys, candidate_groups, minhashes
 from civicflow.llm.words import NOT_SPACE, hashed_words
 from civicflow.operators.components import connected_components
@@ -153,11 +153,12 @@ def _group_members(docs: DataFrame, sets: DataFrame, size: int) -> DataFrame:
         F.count("*").alias("members"), F.min("set_key").alias("first"),
         (1 + F.sum("n_shingles") / PIECE_SHINGLES).cast("int").alias("pieces"))
     chance = F.pmod(F.xxhash64("set_key"), F.ceil(F.col("members") / PIVOTS)) == 0
-    dealt = grouped.join(loads.where("members > 1"), "group").select(
+    dealt = stored(grouped.join(loads.where("members > 1"), "group").select(
         F.col("doc_id").alias("member_id"), "set_key", "group",
         F.pmod(F.hash("set_key"), "pieces").alias("piece"), "pieces",
-        ((F.col("set_key") == F.col("first")) | chance).alias("is_pivot"))
-    texts = docs.join(dealt, F.col("doc_id").eqNullSafe(F.col("member_id")))
+        ((F.col("set_key") == F.col("first")) | chance).alias("is_pivot")), "join-dealt")
+    texts = screened(docs, "doc_id", dealt.select("member_id")).where("_maybe").join(
+        dealt, F.col("doc_id").eqNullSafe(F.col("member_id")))
     return stored(texts.select("text", "set_key", "group", "piece", "pieces", "is_pivot").mapInArrow(
         _member_rows(size), "set_key binary, group long, piece int, pieces int, is_pivot boolean, "
         "shingles array<long>"), "join-members")

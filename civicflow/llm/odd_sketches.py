@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.llm.common import sliced, stored
+from civicflow.llm.common import screened, sliced, stored
 from civicflow.llm.minhash import BAND_SAMPLES, band_keys, candidate_groups, minhashes
 from civicflow.llm.ngram_join import set_key, shingle_sets, short_key
 from civicflow.llm.pieces import ragged
@@ -170,10 +170,11 @@ def _group_members(texts: DataFrame, sketches: DataFrame, size: int) -> DataFram
     sets = sketches.where("n_shingles > 0").groupBy("short_key", "set_key", "n_shingles").agg(
         F.min(F.struct("text_key", "doc_id")).alias("from"), F.min("sketch").alias("sketch"))
     grouped = stored(sets.join(candidate_groups(sketches), "short_key"), "sketch-groups")
-    dealt = grouped.join(_loads(grouped, "n_shingles", "pieces"), "group").select(
+    dealt = stored(grouped.join(_loads(grouped, "n_shingles", "pieces"), "group").select(
         F.col("from.text_key").alias("own_text"), F.col("from.doc_id").alias("own_id"), "set_key", "group",
-        F.pmod(F.hash("set_key"), "pieces").alias("piece"), "pieces", "sketch")
-    found = texts.join(dealt, (F.col("text_key") == F.col("own_text")) & F.col("doc_id").eqNullSafe(F.col("own_id")))
+        F.pmod(F.hash("set_key"), "pieces").alias("piece"), "pieces", "sketch"), "sketch-dealt")
+    found = screened(texts, "doc_id", dealt.select("own_id")).where("_maybe").join(
+        dealt, (F.col("text_key") == F.col("own_text")) & F.col("doc_id").eqNullSafe(F.col("own_id")))
     return stored(found.select("text", "set_key", "group", "piece", "pieces", "sketch").mapInArrow(
         _member_rows(size), "set_key binary, group long, piece int, pieces int, sketch binary, shingles array<long>"),
         "sketch-members")
