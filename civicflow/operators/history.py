registry_change_feed: shuffle each run's rows once instead of up to four times

Symptom: comparing three monthly runs of the registry shuffled 651 MB for 374,509 staging rows.
Evidence: every pair of runs was grouped by all 37 columns, then grouped again by citizen with the whole content in the row; the middle run went through this twice.
Fix: find each citizen's newest row run by run, so that the plan reuses the middle run's shuffle, and compare rows and states by 64-bit fingerprints within a citizen.
Effect: at 1 GB of input CPU 1016 -> 857 s, shuffle 6.54 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 2.52 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 273 -> 604 MB; at 6 GB of input CPU 4507 -> 4054 s, shuffle 39.30 -> 17.19 GB, spill 0.00 -> 0.00 GB, read 10.84 -> 15.16 GB, longest task 41 -> 37 s, peak JVM execution memory of a task 906 -> 839 MB; with hot keys, at 1 GB of input CPU 1076 -> 894 s, shuffle 6.52 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 2.52 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 277 -> 604 MB.

@@ -14,7 +14,7 @@ import datetime as dt
 import re
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
@@ -120,26 +120,39 @@ def write_partitioned(df: DataFrame, path: str, column: str) -> DataFrame:
     return written.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def fingerprint(*columns: str) -> Column:
+    """A 64-bit hash of some columns. It marks NULLs, which ``xxhash64`` skips, so a value that moves to
+    the next column changes it."""
+    return F.xxhash64(*[part for c in columns for part in (F.col(c).isNull(), F.col(c))])
+
+
 def registry_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Each citizen of the later of two typed registry runs: inserted, changed or unchanged, and how many
     of their rows the earlier run lacks, repeats included.
 
-    A citizen's state in a run is their newest row. A new stamp alone is no change."""
-    both = earlier.withColumn("_later", F.lit(0)).unionByName(later.withColumn("_later", F.lit(1)))
-    rows = both.groupBy(*later.columns).agg(
-        F.sum("_later").alias("_now"), F.sum(1 - F.col("_later")).alias("_then"))
-    newest, content = F.struct(*CURRENT_ORDER), F.struct(*[c for c in CURRENT_ORDER if c != "Load_Date"])
-    state = F.struct(newest.alias("newest"), content.alias("content"))
-    states = rows.groupBy(KEY).agg(
-        F.max(F.when(F.col("_now") > 0, state)).alias("_state"),
-        F.max(F.when(F.col("_then") > 0, state)).alias("_was"),
-        F.sum(F.greatest(F.col("_now") - F.col("_then"), F.lit(0))).alias("delivered_rows"))
+    A citizen's state in a run is their newest row. A new stamp alone is no change. The newest rows are found
+    run by run, so Spark shuffles a run once even if it is compared with both its neighbours; all else is
+    compared by fingerprints, and only among the rows of one citizen."""
+    types = earlier.unionByName(later).dtypes
+    content = [f"_newest.{c}" for c in CURRENT_ORDER if c != "Load_Date"]
+    states, rows = [], []
+    for run, state, sign in ((earlier, "_was", -1), (later, "_is", 1)):
+        # a fingerprint depends on the type, which may have widened between the runs
+        run = run.withColumns({c: F.col(c).cast(kind) for c, kind in types if kind != dict(run.dtypes)[c]})
+        newest = run.groupBy(KEY).agg(F.max(F.struct(*CURRENT_ORDER)).alias("_newest"))
+        states.append(newest.select(KEY, fingerprint(*content).alias(state)))
+        rows.append(run.select(KEY, fingerprint(*run.columns).alias("_row"), F.lit(sign).alias("_sign")))
+    delivered = rows[0].unionByName(rows[1]).groupBy(KEY, "_row").agg(
+        F.greatest(F.sum("_sign"), F.lit(0)).alias("_delivered")).drop("_row")
+    citizens = states[0].unionByName(states[1], allowMissingColumns=True).unionByName(delivered, allowMissingColumns=True)
+    compared = citizens.groupBy(KEY).agg(
+        F.max("_was").alias("_was"), F.max("_is").alias("_is"), F.sum("_delivered").alias("delivered_rows"))
     change = (
         F.when(F.col("_was").isNull(), F.lit("inserted"))
-        .when(F.col("_was.content").eqNullSafe(F.col("_state.content")), F.lit("unchanged"))
+        .when(F.col("_was") == F.col("_is"), F.lit("unchanged"))
         .otherwise(F.lit("changed"))
     )
-    return states.where(F.col("_state").isNotNull()).select(KEY, change.alias("change"), "delivered_rows")
+    return compared.where(F.col("_is").isNotNull()).select(KEY, change.alias("change"), "delivered_rows")
 
 
 def registry_change_feed(spark: SparkSession, root: str) -> DataFrame:

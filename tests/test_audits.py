@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
-from civicflow.operators import capture, constraints, history
+from pyspark.sql import functions as F
+
+from civicflow.operators import capture, constraints, history, layers
 from civicflow.plans import warehouse
 from civicflow.sources.landing import SNAPSHOT_HEADER
 from civicflow.tables import INSURED_INFO, INSURED_TRANSACTION, PERSONAL_INFO
@@ -50,3 +53,31 @@ def test_changes_between_two_runs(spark):
                 ("3", "1", "A", None), ("4", "1", "A", None))
     got = {r.National_Number: (r.change, r.delivered_rows) for r in history.registry_changes(earlier, later).collect()}
     assert got == {1: ("unchanged", 1), 2: ("changed", 2), 3: ("unchanged", 0), 4: ("inserted", 1)}
+
+
+def test_changes_with_nulls_repeats_and_wider_types(spark):
+    def run(*rows):
+        names = ("National_Number", "First_Name", "Second_Name", "Load_Date")
+        return warehouse.type_bronze(PERSONAL_INFO, staged(spark, PERSONAL_INFO, [dict(zip(names, row)) for row in rows]))
+
+    one, two = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    earlier = run(("1", "A", None, one), ("2", "A", "B", one), ("2", "A", "B", one), (None, "A", None, None), ("3", "A", None, two))
+    later = run(("1", None, "A", one), ("2", "A", "B", one), (None, "A", None, None), (None, "A", None, one), ("3", "B", None, one))
+    expected = {1: ("changed", 1), 2: ("unchanged", 0), 3: ("changed", 1), None: ("unchanged", 1)}
+    for then in (earlier, earlier.withColumn("Birth_Kada_Code", F.col("Birth_Kada_Code").cast("int")).withColumn("Gender", F.lit(1))):
+        now = later if then is earlier else later.withColumn("Gender", F.lit(1).cast("bigint"))
+        got = {r.National_Number: (r.change, r.delivered_rows) for r in history.registry_changes(then, now).collect()}
+        assert got == expected
+
+
+def test_changes_do_not_shuffle_rows_by_their_whole_content(spark, scratch):
+    row = {"National_Number": "1", "First_Name": "A", "Load_Date": dt.datetime(2026, 1, 1)}
+    for day in (1, 2, 3):
+        layers.bronze_write(warehouse.type_bronze(PERSONAL_INFO, staged(spark, PERSONAL_INFO, [row])), scratch, "cspd",
+                            "personal_info", dt.datetime(2026, 2, day))
+    feed = history.registry_change_feed(spark, scratch)
+    assert [(r.run_day.day, r.change, r.delivered_rows) for r in feed.collect()] == [(2, "unchanged", 0), (3, "unchanged", 0)]
+    plan = feed._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"hashpartitioning\((.*?)\)", plan)
+    assert keys and not any("First_Name" in key for key in keys)
+    assert "ReusedExchange" in plan  # the run in the middle, compared with both its neighbours
