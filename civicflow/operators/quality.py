@@ -99,23 +99,16 @@ def check_null_rates(tables: dict[str, DataFrame]) -> DataFrame:
 def reference_check(registry: DataFrame, df: DataFrame, table_name: str) -> DataFrame:
     """rows, null_keys, orphan_rows and orphan_keys of one table against the registry.
 
-    Rows are counted per key before the anti join, so the join moves one row per key."""
-    keyed = df.select(strict_long(KEY).alias(KEY))
-    totals = keyed.agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col(KEY).isNull()).alias("null_keys")
-    )
-    per_key = keyed.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"))
-    orphans = per_key.join(registry_keys(registry), KEY, "left_anti").agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-        F.count(F.lit(1)).alias("orphan_keys"),
-    )
-    return totals.crossJoin(orphans).select(
-        F.lit(table_name).alias("table_name"),
-        F.col("rows").cast("bigint").alias("rows"),
-        F.col("null_keys").cast("bigint").alias("null_keys"),
-        "orphan_rows",
-        F.col("orphan_keys").cast("bigint").alias("orphan_keys"),
-    )
+    Rows are counted per key before the join, so the table is read once and the join moves one row
+    per key. NULL is a key here too, which the registry never has."""
+    per_key = df.select(strict_long(KEY).alias(KEY)).groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"))
+    known = registry_keys(registry).withColumn("_known", F.lit(True))
+    missing, orphan = F.col(KEY).isNull(), F.col(KEY).isNotNull() & F.col("_known").isNull()
+    counts = {"rows": F.sum("_n"), "null_keys": F.sum(F.when(missing, F.col("_n"))),
+              "orphan_rows": F.sum(F.when(orphan, F.col("_n"))), "orphan_keys": F.count_if(orphan)}
+    return per_key.join(known, KEY, "left").agg(
+        *[F.coalesce(count, F.lit(0)).cast("bigint").alias(name) for name, count in counts.items()]
+    ).select(F.lit(table_name).alias("table_name"), *counts)
 
 
 def check_references(registry: DataFrame, salaries: DataFrame, insured_info: DataFrame) -> DataFrame:
@@ -166,6 +159,8 @@ def gate_report(
     1.0 for columns it does not name."""
     spark = tables["personal_info"].sparkSession
     rates = check_null_rates(tables)
+    # the same aggregates as the NULL shares, which the plan therefore computes once
+    counts = rates.groupBy("table_name").agg(F.max("row_count").cast("double").alias("observed"))
     for (table, column), nulls in (raw_nulls or {}).items():
         cast = (F.col("table_name") == table) & (F.col("column_name") == column) & (F.col("row_count") > 0)
         rates = rates.withColumn("null_rate", F.when(cast, F.lit(nulls) / F.col("row_count")).otherwise(F.col("null_rate")))
@@ -186,11 +181,6 @@ def gate_report(
         F.coalesce("null_rate", F.lit(0.0)).alias("observed"),
         "limit",
     )
-    counts = reduce(
-        DataFrame.unionByName,
-        [tables[n].agg(F.count(F.lit(1)).cast("double").alias("observed")).select(
-            F.lit(n).alias("table_name"), "observed") for n in STAGING_TABLES],
-    )
     count_checks = counts.select(
         F.lit("row_count").alias("check_name"),
         "table_name",

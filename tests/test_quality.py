@@ -89,3 +89,22 @@ def test_gate_counts_nulls_as_staging_has_them(spark, odd):
     raw = {(r.table_name, r.column_name): r.null_rate for r in jobs.check_null_rates(spark, odd).collect()}
     report = jobs.quality_gate(spark, odd).where("check_name = 'null_rate'").collect()
     assert {(r.table_name, r.column_name): r.observed for r in report} == pytest.approx(raw)
+
+
+def test_reference_check_with_null_repeated_and_no_keys(spark):
+    def people(*numbers):
+        return spark.createDataFrame([(n,) for n in numbers], "National_Number string")
+
+    registry = people("1", "01", "2", None)
+    for table, expected in ((people("1", "1", "0002", None, None, "7", "07", "8"), (8, 2, 3, 2)), (people(None), (1, 1, 0, 0)), (people(), (0, 0, 0, 0))):
+        assert [tuple(r) for r in quality.reference_check(registry, table, "t").collect()] == [("t", *expected)]
+
+
+def test_gate_report_reads_each_table_once_for_its_counts(spark, sf001):
+    tables = {name: spark.read.parquet(f"{sf001}/{name}.parquet") for name in STAGING_TABLES}
+    report = quality.gate_report(tables)
+    rows = {r.table_name: r.observed for r in report.collect() if r.check_name == "row_count"}
+    assert rows == {name: df.count() for name, df in tables.items()}
+    plan = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # each table for row count and NULL shares; registry, salaries and insured_info for their keys
+    assert plan.count("FileScan parquet") == len(tables) + 3
